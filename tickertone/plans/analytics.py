@@ -127,3 +127,15 @@ def company_timeline(spark: SparkSession, root: str) -> DataFrame:
     quotes = quote_ops.last_snapshot_per_minute(curated_quotes(spark, root))
     digests = digest.minute_digests(scored_mentions(spark, root))
     return timeline(quotes, digests)
+
+
+# Jobs this module offers, by name.
+JOB_NAMES = [
+    "symbol_sentiment_hourly",
+    "sentiment_return_correlation",
+    "mention_spikes",
+    "approx_distinct_authors",
+    "top_hashtags_daily",
+    "comention_components",
+    "company_timeline",
+]

@@ -186,3 +186,35 @@ def net_pnl(spark: SparkSession, root: str) -> DataFrame:
 def ohl_screen_pnl(spark: SparkSession, root: str) -> DataFrame:
     """The whole paper-trading day: screen, mark and net P&L."""
     return net_pnl(spark, root)
+
+
+# Jobs this module offers, by name.
+JOB_NAMES = [
+    "eod_archive_load",
+    "missing_eod_days",
+    "price_changes",
+    "new_year_highs",
+    "new_year_lows",
+    "top_gainers",
+    "top_losers",
+    "market_breadth",
+    "most_active_monthly",
+    "watch_board_load",
+    "movers_feed_load",
+    "breadth_feed_load",
+    "index_feed_load",
+    "board_in_universe",
+    "board_records_json",
+    "list_indices",
+    "index_quote",
+    "validate_indices",
+    "symbol_master_load",
+    "lot_sizes_load",
+    "validate_symbols",
+    "normalize_listing_dates",
+    "ohl_screen",
+    "screen_counts",
+    "mark_positions",
+    "net_pnl",
+    "ohl_screen_pnl",
+]

@@ -193,3 +193,24 @@ def late_post_report(spark: SparkSession, root: str, block: int = OFFSET_BLOCK)
             .select("partition", "offset", F.col("timestamp").alias("ts"),
                     timeparts.minute_start("timestamp").alias("minute_ts"),
                     "prior_max_ts", "lag_seconds"))
+
+
+# Jobs this module offers, by name.
+JOB_NAMES = [
+    "post_decode",
+    "clean_post_text",
+    "score_posts",
+    "tag_mentions",
+    "tag_mentions_whole_word",
+    "watchlist_load",
+    "local_time_parts",
+    "post_digest_backfill",
+    "top_posts_daily",
+    "flatten_digests",
+    "session_posts",
+    "digest_lookup",
+    "search_terms",
+    "track_posts",
+    "popular_posts_hourly",
+    "late_post_report",
+]
