@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickertone.plans import posts_sql
+from tickertone.plans import market_sql, posts_sql, quotes_sql
 
 # Job name -> DuckDB statement over the raw tables, for jobs whose result
 # can be stated exactly in SQL.
@@ -18,6 +18,40 @@ ORACLE_SQL = {
     "search_terms": posts_sql.SEARCH_TERMS_SQL,
     "track_posts": posts_sql.TRACKED_POSTS_SQL,
     "late_post_report": posts_sql.LATE_RECORDS_SQL,
+    "quote_landing_curate": quotes_sql.CURATED_QUOTES_SQL,
+    "quote_compact_hour": quotes_sql.CURATED_QUOTES_SQL,
+    "quote_hourly_rollup": quotes_sql.HOURLY_ROLLUP_SQL,
+    "quote_hourly_rollup_zero_filled": quotes_sql.ZERO_FILLED_ROLLUP_SQL,
+    "running_day_range": quotes_sql.RUNNING_RANGE_SQL,
+    "quote_candles_5m": quotes_sql.CANDLES_SQL,
+    "recent_quotes": quotes_sql.RECENT_QUOTES_SQL,
+    "previous_hour_quotes": quotes_sql.PREVIOUS_HOUR_SQL,
+    "unpivot_prices": quotes_sql.UNPIVOT_PRICES_SQL,
+    "watchlist_quotes": quotes_sql.WATCHLIST_QUOTES_SQL,
+    "quote_page_extract": quotes_sql.QUOTE_PAGES_SQL,
+    "eod_archive_load": market_sql.EOD_SQL,
+    "price_changes": market_sql.PRICE_CHANGES_SQL,
+    "new_year_highs": market_sql.YEAR_HIGHS_SQL,
+    "new_year_lows": market_sql.YEAR_LOWS_SQL,
+    "top_gainers": market_sql.TOP_GAINERS_SQL,
+    "top_losers": market_sql.TOP_LOSERS_SQL,
+    "market_breadth": market_sql.BREADTH_SQL,
+    "most_active_monthly": market_sql.MOST_ACTIVE_SQL,
+    "missing_eod_days": market_sql.MISSING_DAYS_SQL,
+    "watch_board_load": market_sql.WATCH_BOARD_SQL,
+    "breadth_feed_load": market_sql.BREADTH_FEED_SQL,
+    "index_feed_load": market_sql.INDEX_FEED_SQL,
+    "list_indices": market_sql.LIST_INDICES_SQL,
+    "index_quote": market_sql.INDEX_QUOTE_SQL,
+    "board_in_universe": market_sql.BOARD_IN_UNIVERSE_SQL,
+    "symbol_master_load": market_sql.SYMBOL_MASTER_SQL,
+    "lot_sizes_load": market_sql.LOT_SIZES_SQL,
+    "validate_symbols": market_sql.VALIDATE_SYMBOLS_SQL,
+    "ohl_screen": market_sql.OHL_SCREEN_SQL,
+    "screen_counts": market_sql.SCREEN_COUNTS_SQL,
+    "mark_positions": market_sql.MARKS_SQL,
+    "net_pnl": market_sql.NET_PNL_SQL,
+    "ohl_screen_pnl": market_sql.NET_PNL_SQL,
 }
 
 
