@@ -28,7 +28,7 @@ def read_landed_csv(spark: SparkSession, path: str, streaming: bool = False,
     from the file metadata.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = (reader.schema(QUOTE_SNAPSHOT).option("header", "true")
+    reader = (reader.schema(QUOTE_SNAPSHOT).option("header", "true").option("escape", '"')
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
