@@ -15,7 +15,11 @@ def timeline(minute_quotes: DataFrame, digests: DataFrame) -> DataFrame:
     """Full outer join of kept minute snapshots and digests on (symbol, minute_ts)."""
     q = minute_quotes.select("symbol", "minute_ts", "last_price", "day_high", "day_low")
     d = digests.select("symbol", "minute_ts", "top_posts")
-    j = q.join(d, ["symbol", "minute_ts"], "full_outer")
+    return finish_timeline(q.join(d, ["symbol", "minute_ts"], "full_outer"))
+
+
+def finish_timeline(j: DataFrame) -> DataFrame:
+    """Local parts, post count and mean polarity of joined (quote, digest) rows."""
     pol = F.transform("top_posts", lambda p: p["polarity"])
     mean_pol = F.aggregate(pol, F.lit(0.0), lambda a, x: a + x) / F.size("top_posts")
     return j.select(
