@@ -2,9 +2,9 @@
 
 Min-label propagation: every vertex starts with its own id as label and
 repeatedly takes the least label among itself and its neighbours.  Each
-round is one join and one aggregation; the labels are checkpointed to the
-shared checkpoint folder every round so lineage stays short and a lost
-executor recomputes one round, not all of them.
+round is one join and one aggregation.  Labels are cached between rounds and
+checkpointed to the shared checkpoint folder every few rounds, so lineage
+stays short and a lost executor recomputes at most those few rounds.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ def _ensure_checkpoint_dir(spark) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+CHECKPOINT_EVERY = 4
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 1000, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """(vertex, component) where component is the least vertex id reached."""
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -30,12 +33,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .distinct())
     both = both.checkpoint()
     labels = both.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offers = both.join(labels.withColumnRenamed("v", "n"), "n").select("v", "label")
-        updated = (labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
-                   .checkpoint())
+        updated = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "v")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
+        labels.unpersist()
         labels = updated
         if changed == 0:
             break

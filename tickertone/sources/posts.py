@@ -77,9 +77,24 @@ def parse_records(records: DataFrame) -> DataFrame:
         reason.alias("reject_reason"))
 
 
+REASONS = [REASON_NULL_VALUE, REASON_UNREADABLE, REASON_INCOMPLETE]
+
+
 def unique_records(df: DataFrame) -> DataFrame:
-    """Count each (topic, partition, offset) once; repeats are copies."""
-    return df.dropDuplicates(["topic", "partition", "offset"])
+    """Count each (topic, partition, offset) once.
+
+    Repeats of a record are whole copies, so grouping on the decoded columns
+    removes them with a hash aggregate that also drops local copies before
+    the shuffle.  The reject reason travels as a small code aggregated with
+    ``max``, so filters on it stay above the aggregate and each payload is
+    parsed once.
+    """
+    code = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in REASONS]),
+                                       F.col("reject_reason")), F.lit(0)).cast("byte")
+    keys = [c for c in df.columns if c != "reject_reason"]
+    grouped = df.withColumn("_code", code).groupBy(*keys).agg(F.max("_code").alias("_code"))
+    reason = F.element_at(F.array(*[F.lit(r) for r in REASONS]), F.col("_code").cast("int"))
+    return grouped.withColumn("reject_reason", F.when(F.col("_code") > 0, reason)).drop("_code")
 
 
 def decode_posts(records: DataFrame) -> DataFrame:
