@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickertone.plans import market_sql, posts_sql, quotes_sql
+from tickertone.plans import analytics_sql, market_sql, posts_sql, quotes_sql
 
 # Job name -> DuckDB statement over the raw tables, for jobs whose result
 # can be stated exactly in SQL.
@@ -52,6 +52,13 @@ ORACLE_SQL = {
     "mark_positions": market_sql.MARKS_SQL,
     "net_pnl": market_sql.NET_PNL_SQL,
     "ohl_screen_pnl": market_sql.NET_PNL_SQL,
+    "top_posts_daily": analytics_sql.TOP_POSTS_DAILY_SQL,
+    "flatten_digests": analytics_sql.FLAT_DIGESTS_SQL,
+    "symbol_sentiment_hourly": analytics_sql.HOURLY_SENTIMENT_SQL,
+    "mention_spikes": analytics_sql.MENTION_SPIKES_SQL,
+    "top_hashtags_daily": analytics_sql.HASHTAGS_DAILY_SQL,
+    "popular_posts_hourly": analytics_sql.POPULAR_POSTS_SQL,
+    "company_timeline": analytics_sql.TIMELINE_SQL,
 }
 
 
