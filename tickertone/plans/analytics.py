@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions import timeparts
+from tickertone.functions import sentiment, timeparts
 from tickertone.functions.text import hashtags
 from tickertone.operators import digest, graph
 from tickertone.operators import quotes as quote_ops
@@ -26,7 +26,7 @@ def symbol_sentiment_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sentiment") == "Positive").alias("n_positive"),
         F.count_if(F.col("sentiment") == "Negative").alias("n_negative"),
         F.count_if(F.col("sentiment") == "Neutral").alias("n_neutral"),
-        F.avg("polarity").alias("mean_polarity"))
+        sentiment.exact_mean("polarity").alias("mean_polarity"))
     rollup = semi_join(quote_ops.hourly_rollup(curated_quotes(spark, root)),
                        symbols(spark, root), "symbol")
     joined = counts.join(rollup, ["symbol", "trade_date", "hour"], "full_outer")
@@ -47,7 +47,7 @@ def sentiment_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     next minute's price return."""
     x = (scored_mentions(spark, root)
          .withColumn("minute_ts", timeparts.minute_start("ts"))
-         .groupBy("symbol", "minute_ts").agg(F.avg("polarity").alias("x")))
+         .groupBy("symbol", "minute_ts").agg(sentiment.exact_mean("polarity").alias("x")))
     prices = _minute_prices(spark, root)
     nxt = prices.select("symbol", (F.col("minute_ts") - F.expr("INTERVAL 60 SECONDS")).alias("minute_ts"),
                         F.col("last_price").alias("q"))

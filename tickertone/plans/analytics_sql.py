@@ -37,7 +37,8 @@ counts AS (
   SELECT symbol, """ + local_date_sql("ts") + r""" AS trade_date, """ + local_hour_sql("ts") + r""" AS hour,
     count(*) AS n_mentions, count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,
     count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
-    count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral, avg(polarity) AS mean_polarity
+    count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
+    avg(polarity::DECIMAL(38, 18))::DOUBLE AS mean_polarity
   FROM mentions GROUP BY ALL
 ),
 rollup AS (
