@@ -38,7 +38,7 @@ counts AS (
     count(*) AS n_mentions, count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive,
     count(*) FILTER (WHERE sentiment = 'Negative') AS n_negative,
     count(*) FILTER (WHERE sentiment = 'Neutral') AS n_neutral,
-    avg(polarity::DECIMAL(38, 18))::DOUBLE AS mean_polarity
+    avg(polarity::VARCHAR::DECIMAL(38, 18))::DOUBLE AS mean_polarity
   FROM mentions GROUP BY ALL
 ),
 rollup AS (
