@@ -59,6 +59,13 @@ ORACLE_SQL = {
     "top_hashtags_daily": analytics_sql.HASHTAGS_DAILY_SQL,
     "popular_posts_hourly": analytics_sql.POPULAR_POSTS_SQL,
     "company_timeline": analytics_sql.TIMELINE_SQL,
+    "validate_indices": market_sql.VALIDATE_INDICES_SQL,
+    "movers_feed_load": market_sql.MOVERS_SQL,
+    "normalize_listing_dates": market_sql.LISTING_DATES_SQL,
+    "watchlist_load": market_sql.WATCHLIST_SQL,
+    "quote_lookup": quotes_sql.QUOTE_LOOKUP_SQL,
+    "quote_history_append": quotes_sql.HISTORY_APPEND_SQL,
+    "digest_lookup": posts_sql.DIGEST_LOOKUP_SQL,
 }
 
 

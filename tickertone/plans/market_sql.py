@@ -238,3 +238,52 @@ NET_PNL_SQL = "WITH " + SCREEN_CTE + r"""
 SELECT trade_date, side, coalesce(sum(pnl), 0.0) AS net_pnl, count(*) AS n_positions,
   count(*) FILTER (WHERE stopped) AS n_stopped
 FROM marks GROUP BY ALL"""
+
+VALIDATE_INDICES_SQL = "WITH " + INDEX_FEED_CTE + r""",
+cands AS (
+  SELECT DISTINCT json_extract_string(r, '$.indice') AS indice FROM (
+    SELECT unnest(json_extract(body, '$.data[*]')) AS r FROM market_feeds
+    WHERE feed = 'breadth' AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.data') = 'ARRAY')
+)
+SELECT indice, CASE WHEN indice = '' THEN NULL
+  ELSE upper(indice) IN (SELECT upper(name) FROM idx WHERE name IS NOT NULL) END AS is_valid
+FROM cands"""
+
+MOVERS_SQL = "WITH " + feed_rows_cte("'gainers', 'losers'", []) + r"""
+SELECT feed, source_path, fetched_at,
+  nullif(""" + text_sql("symbol") + r""", '-') AS symbol,
+  nullif(""" + text_sql("series") + r""", '-') AS series,
+  """ + number_sql(text_sql("openPrice")) + r""" AS open_price,
+  """ + number_sql(text_sql("highPrice")) + r""" AS high_price,
+  """ + number_sql(text_sql("lowPrice")) + r""" AS low_price,
+  """ + number_sql(text_sql("ltp")) + r""" AS ltp,
+  """ + number_sql(text_sql("previousPrice")) + r""" AS previous_price,
+  """ + number_sql(text_sql("netPrice")) + r""" AS net_price,
+  """ + whole_sql(text_sql("tradedQuantity")) + r""" AS traded_quantity,
+  """ + number_sql(text_sql("turnoverInLakhs")) + r""" AS turnover_in_lakhs,
+  """ + day_month_year_sql(text_sql("lastCorpAnnouncementDate")) + r""" AS last_corp_announcement_date,
+  nullif(""" + text_sql("lastCorpAnnouncement") + r""", '-') AS last_corp_announcement
+FROM rows"""
+
+LISTING_DATES_SQL = r"""
+SELECT symbol, date_of_listing,
+  CASE lower(trim(date_of_listing))
+    WHEN 'today' THEN DATE '2024-03-31'
+    WHEN 'yesterday' THEN DATE '2024-03-30'
+    WHEN 'day before yesterday' THEN DATE '2024-03-29'
+    ELSE coalesce(
+      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+           THEN try_strptime(trim(date_of_listing), '%Y-%m-%d')::DATE END,
+      """ + day_month_year_sql("trim(date_of_listing)") + r""",
+      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$')
+           THEN try_strptime(trim(date_of_listing), '%d-%m-%Y')::DATE END,
+      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+           THEN try_strptime(trim(date_of_listing), '%d/%m/%Y')::DATE END)
+  END AS listing_date
+FROM securities"""
+
+WATCHLIST_SQL = r"""
+SELECT trim(replace(company_name, '&amp;', '&')) AS symbol, last_price, pct_chg, wk52_high, wk52_low,
+  market_cap_cr
+FROM watchlist"""

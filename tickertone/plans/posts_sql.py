@@ -185,3 +185,8 @@ prior AS (
 SELECT "partition", "offset", "timestamp" AS ts, """ + minute_start_sql('"timestamp"') + """ AS minute_ts,
   prior_max_ts, (epoch_us(prior_max_ts) - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
 FROM prior WHERE epoch_us(prior_max_ts) - epoch_us("timestamp") > 60000000"""
+
+DIGEST_LOOKUP_SQL = MINUTE_DIGESTS_SQL.replace(
+    "\nFROM digests",
+    "\nFROM digests WHERE symbol = 'VAYU'"
+    " AND minute_ts = (SELECT max(minute_ts) FROM digests WHERE symbol = 'VAYU')")

@@ -122,3 +122,15 @@ PRICE_QUANTILE_GROUPS_SQL = "WITH " + CURATED_CTE + r"""
 SELECT symbol, trade_date, count(last_price) AS n_prices FROM quotes
 WHERE last_price IS NOT NULL GROUP BY ALL"""
 
+
+QUOTE_LOOKUP_SQL = "WITH " + CURATED_CTE + r"""
+SELECT * FROM quotes WHERE symbol = 'VAYU'
+  AND quote_ts = (SELECT max(quote_ts) FROM quotes WHERE symbol = 'VAYU')"""
+
+HISTORY_APPEND_SQL = "WITH " + CURATED_CTE + r""",
+pages AS (""" + QUOTE_PAGES_SQL + r""")
+SELECT 'file' AS route, symbol, company_name, quote_ts, NULL::TIMESTAMPTZ AS fetched_at, last_price,
+  "open", day_high, day_low, close_price, NULL::DOUBLE AS previous_close FROM quotes
+UNION ALL
+SELECT 'page', symbol, company_name, NULL::TIMESTAMPTZ, fetched_at, last_price, "open", day_high,
+  day_low, NULL::DOUBLE, previous_close FROM pages"""
