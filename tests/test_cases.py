@@ -181,3 +181,36 @@ def test_flat_bar_is_on_both_sides_with_null_pir(spark):
     rows = screens.screen(board).collect()
     assert sorted(r["side"] for r in rows) == ["long", "short"]
     assert all(r["pir"] is None for r in rows)
+
+
+def test_approx_authors_within_bounds(spark, sf001):
+    from tickertone.plans import analytics
+    from tickertone.plans.common import decoded_posts, symbols
+    approx = analytics.approx_distinct_authors(spark, sf001)
+    exact = (tag_mentions(decoded_posts(spark, sf001), symbols(spark, sf001))
+             .withColumn("trade_date", timeparts.local_date("ts"))
+             .groupBy("symbol", "trade_date")
+             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("author_id").alias("exact")))
+    rows = approx.join(exact, ["symbol", "trade_date"]).collect()
+    assert len(rows) == approx.count()
+    for r in rows:
+        assert r["n_mentions"] == r["n"]
+        assert abs(r["approx_authors"] - r["exact"]) <= 0.2 * r["exact"]
+
+
+def test_price_quantiles_rank_error(spark, sf001):
+    from tickertone.plans import quotes as quote_jobs
+    got = {(r["symbol"], r["trade_date"]): r for r in quote_jobs.approx_price_quantiles(spark, sf001).collect()}
+    prices = {}
+    for r in quote_jobs.quote_landing_curate(spark, sf001).where("last_price IS NOT NULL").collect():
+        prices.setdefault((r["symbol"], r["trade_date"]), []).append(r["last_price"])
+    assert set(got) == set(prices)
+    for key, values in prices.items():
+        values.sort()
+        n = len(values)
+        slack = max(1, 0.01 * n)
+        row = got[key]
+        assert row["n_prices"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            ranks = [i for i, v in enumerate(values) if v == row[col]]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= slack + 1

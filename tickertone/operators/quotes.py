@@ -26,7 +26,8 @@ def hourly_rollup(quotes: DataFrame, zero_fill: bool = False) -> DataFrame:
     mean last price of the hour's snapshots.
 
     These are day-to-date extremes, not the hour's own range.  With
-    ``zero_fill`` a missing price counts as 0, the original behaviour.
+    ``zero_fill`` a missing price counts as 0, for consumers that expect
+    gaps filled with zeros.
     """
     df = quotes
     if zero_fill:
