@@ -77,7 +77,7 @@ def watch_board_load(spark: SparkSession, root: str) -> DataFrame:
     return feeds.watch_board(_feeds(spark, root))
 
 
-def watch_board_rejects(spark: SparkSession, root: str) -> DataFrame:
+def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Landed feed bodies that do not parse, with their path."""
     return feeds.unreadable_feeds(_feeds(spark, root))
 
@@ -190,6 +190,7 @@ def ohl_screen_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs this module offers, by name.
 JOB_NAMES = [
+    "feed_rejects",
     "eod_archive_load",
     "missing_eod_days",
     "price_changes",

@@ -197,6 +197,7 @@ def late_post_report(spark: SparkSession, root: str, block: int = OFFSET_BLOCK)
 
 # Jobs this module offers, by name.
 JOB_NAMES = [
+    "post_rejects",
     "post_decode",
     "clean_post_text",
     "score_posts",
