@@ -2,7 +2,8 @@
 
 import pytest
 from tickertone.plans import catalog, posts, quotes
-from tickertone.sinks.tables import read_quotes_minute, write_quotes
+from tickertone.sinks.tables import write_quotes
+from tickertone.sources.quotes import read_quotes_minute
 
 
 def physical_plan(df) -> str:

@@ -40,3 +40,9 @@ def start_foreach_batch(stream: DataFrame, write_batch, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_preview(stream: DataFrame, name: str, output_mode: str = "append") -> StreamingQuery:
+    """Keep a stream's results in an in-memory table ``name`` for inspection."""
+    return (stream.writeStream.format("memory").queryName(name).outputMode(output_mode)
+            .start())

@@ -65,6 +65,17 @@ def read_symbol_master_csv(spark: SparkSession, path: str) -> DataFrame:
                     F.col("NAME OF COMPANY").alias("name_of_company")))
 
 
+def read_lot_size_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lot-size file as (line_no, line), numbered from 1.
+
+    The file is a fixed, small dimension, so it is read whole and split.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    lines = F.split(F.regexp_replace("value", "\r", ""), "\n")
+    return (whole.select(F.posexplode(lines).alias("_i", "line"))
+            .select((F.col("_i") + 1).cast("long").alias("line_no"), "line"))
+
+
 def parse_lot_sizes(lines: DataFrame) -> DataFrame:
     """Symbol-to-lot-size dimension from the raw lot-size file lines.
 

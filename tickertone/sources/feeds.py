@@ -23,6 +23,30 @@ FEED_KEYS = ["source_path", "fetched_at"]
 RESPONSE_DIV_PATTERN = r"(?s)<div[^>]*id=\"responseDiv\"[^>]*>(.*?)</div>"
 
 
+# .../feeds/<feed>/<yyyy_MM_dd>/<HHmmss>.<ext>, the fetch time on the local clock.
+FEED_PATH_PATTERN = r"feeds/([^/]+)/([0-9]{4})_([0-9]{2})_([0-9]{2})/([0-9]{2})([0-9]{2})([0-9]{2})\.[a-z]+$"
+
+
+def read_landed_feeds(spark, path: str) -> DataFrame:
+    """Landed feed files as (feed, fetched_at, source_path, body), one row per file.
+
+    The feed name and the local fetch time come from the landing path.
+    """
+    from tickertone.functions import timeparts
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+           .select(F.col("_metadata.file_path").alias("source_path"), F.col("value").alias("body")))
+
+    def part(i):
+        return F.regexp_extract("source_path", FEED_PATH_PATTERN, i).cast("int")
+
+    local_day = F.make_date(part(2), part(3), part(4))
+    secs = (F.unix_date(local_day).cast("long") * 86400 + part(5) * 3600 + part(6) * 60 + part(7)
+            - F.lit(timeparts.LOCAL_OFFSET_SECONDS))
+    return (raw.where(F.col("source_path").rlike(FEED_PATH_PATTERN))
+            .select(F.regexp_extract("source_path", FEED_PATH_PATTERN, 1).alias("feed"),
+                    F.timestamp_seconds(secs).alias("fetched_at"), "source_path", "body"))
+
+
 def _records(feeds: DataFrame, names, fields, extra_cols=()) -> DataFrame:
     """One row per ``data`` element of the named feeds' parsable bodies."""
     parsed = (feeds.where(F.col("feed").isin(*names))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertone.schemas import POST_PAYLOAD, TOPIC_RECORD
 
@@ -47,6 +48,27 @@ def read_record_files(spark: SparkSession, path: str, streaming: bool = False,
     return reader.parquet(path)
 
 
+def read_post_json(spark: SparkSession, path: str, streaming: bool = False,
+                   multi_line: bool = False) -> DataFrame:
+    """Posts from JSON files of payloads (one per line, or one document per file).
+
+    The post time is the payload's ``created_at`` (``EEE MMM dd HH:mm:ss
+    +0000 yyyy``); rows lacking text or a count are dropped.
+    """
+    from tickertone.sources.archive import parse_post_time
+    schema = T.StructType(POST_PAYLOAD.fields + [T.StructField("created_at", T.StringType())])
+    reader = (spark.readStream if streaming else spark.read).schema(schema)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    raw = reader.json(path)
+    return (raw.where(F.col("text").isNotNull() & F.col("favorite_count").isNotNull()
+                      & F.col("retweet_count").isNotNull())
+            .select(F.col("id").alias("post_id"), parse_post_time("created_at").alias("ts"),
+                    "text", "lang", F.col("favorite_count").cast("long").alias("favorite_count"),
+                    F.col("retweet_count").cast("long").alias("retweet_count"),
+                    F.col("user.id").alias("author_id")))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse every record; adds ``reject_reason`` (null for good posts).
 

@@ -74,3 +74,28 @@ def curate_snapshots(raw: DataFrame) -> DataFrame:
         parse_number("dayLow").alias("day_low"),
         parse_number("closePrice").alias("close_price"),
     ).select(*QUOTE_COLUMNS)
+
+
+def read_quotes(spark: SparkSession, path: str, trade_date: str | None = None,
+                hour: int | None = None, minute: int | None = None,
+                symbol: str | None = None) -> DataFrame:
+    """Stored curated quotes, narrowed to a date, hour, minute and symbol.
+
+    The store is partitioned by trade_date, so a date reads one partition.
+    """
+    df = spark.read.parquet(path)
+    if trade_date is not None:
+        df = df.where(F.col("trade_date") == F.lit(trade_date).cast("date"))
+    if hour is not None:
+        df = df.where(F.col("hour") == hour)
+    if minute is not None:
+        df = df.where(F.col("minute") == minute)
+    if symbol is not None:
+        df = df.where(F.col("symbol") == F.lit(symbol))
+    return df
+
+
+def read_quotes_minute(spark: SparkSession, path: str, symbol: str, trade_date: str,
+                       hour: int, minute: int) -> DataFrame:
+    """One symbol's stored quotes of one local minute, reading one date partition."""
+    return read_quotes(spark, path, trade_date, hour, minute, symbol)
