@@ -44,28 +44,79 @@ def scored_mentions_stream(records: DataFrame, symbols: DataFrame, lexicon_entri
     return scored.withColumn("support_count", F.col("favorite_count") + F.col("retweet_count"))
 
 
+# Columns of a scored mention kept in a digest's running state.
+_STATE_FIELDS = DIGEST_FIELDS
+
+
+def _top_posts_state(n: int):
+    """Group-state function keeping the best ``n`` posts of one (symbol, minute).
+
+    The state holds at most ``n`` posts however many arrive, so a hot symbol
+    costs no more memory than a quiet one.  When the watermark passes the end
+    of the minute the digest is emitted once and the state is dropped.
+    """
+    import json
+
+    import pandas as pd
+
+    def order(p):
+        return (-p["polarity"], p["ts"], p["post_id"] is None, p["post_id"] or 0, p["text"],
+                p["support_count"])
+
+    def run(key, batches, state):
+        symbol, minute_ts = key
+        if state.hasTimedOut:
+            kept = json.loads(state.get[0])
+            state.remove()
+            posts = [dict(p, ts=pd.Timestamp(p["ts"], unit="us")) for p in kept]
+            yield pd.DataFrame({"symbol": [symbol], "minute_ts": [minute_ts], "top_posts": [posts]})
+            return
+        kept = json.loads(state.get[0]) if state.exists else []
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                post_id = rec["post_id"]
+                kept.append({
+                    "post_id": None if pd.isna(post_id) else int(post_id),
+                    "ts": int(pd.Timestamp(rec["ts"]).value // 1000),
+                    "text": rec["text"],
+                    "support_count": int(rec["support_count"]),
+                    "sentiment": rec["sentiment"],
+                    "polarity": float(rec["polarity"]),
+                })
+            kept = sorted(kept, key=order)[:n]
+        state.update((json.dumps(kept),))
+        end_ms = int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000
+        state.setTimeoutTimestamp(end_ms - 1)
+        return
+        yield
+
+    return run
+
+
+DIGEST_OUTPUT = ("symbol string, minute_ts timestamp, top_posts array<struct<post_id:bigint,"
+                 "ts:timestamp,text:string,support_count:bigint,sentiment:string,polarity:double>>")
+
+
 def digest_stream(records: DataFrame, symbols: DataFrame, lexicon_entries,
                   lateness: str = DIGEST_LATENESS, n: int = TOP_POSTS) -> DataFrame:
     """Minute digests, each emitted once when its window closes (append mode).
 
-    The state per (window, symbol) is the narrow list of that minute's posts;
-    the ranking key leads each element so one sort orders the list.
+    Each (symbol, minute) keeps a running top ``n`` in its group state, so
+    state stays bounded for a hot symbol.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
     m = scored_mentions_stream(records, symbols, lexicon_entries, lateness)
-    key = F.struct(
-        (-F.col("polarity")).alias("k1"), F.col("ts").alias("k2"),
-        F.col("post_id").isNull().alias("k3"), F.col("post_id").alias("k4"),
-        F.col("text").alias("k5"), F.col("support_count").alias("k6"),
-        F.struct(*DIGEST_FIELDS).alias("v"))
-    grouped = (m.groupBy(F.window("ts", "60 seconds").alias("w"), "symbol")
-               .agg(F.collect_list(key).alias("_l")))
-    top = F.transform(F.slice(F.array_sort("_l"), 1, n), lambda x: x["v"])
-    return grouped.select(
-        "symbol", F.col("w.start").alias("minute_ts"),
-        timeparts.local_date("w.start").alias("trade_date"),
-        timeparts.local_hour("w.start").alias("hour"),
-        timeparts.local_minute("w.start").alias("minute"),
-        top.alias("top_posts"))
+    keyed = m.withColumn("minute_ts", timeparts.minute_start("ts")).select(
+        "symbol", "minute_ts", *DIGEST_FIELDS)
+    top = keyed.groupBy("symbol", "minute_ts").applyInPandasWithState(
+        _top_posts_state(n), DIGEST_OUTPUT, "kept string", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return top.select(
+        "symbol", "minute_ts",
+        timeparts.local_date("minute_ts").alias("trade_date"),
+        timeparts.local_hour("minute_ts").alias("hour"),
+        timeparts.local_minute("minute_ts").alias("minute"),
+        "top_posts")
 
 
 def dedup_posts_stream(records: DataFrame, lateness: str = DEDUP_LATENESS) -> DataFrame:
