@@ -1,9 +1,9 @@
 """The company timeline as a stream, settled a fixed lag behind real time.
 
 Quote snapshots and scored mentions are put into one stream keyed by
-(symbol, event time) and grouped by one-minute windows in a single stateful
-aggregation: the kept snapshot is the ``max_by`` of (quote_ts, row_index)
-and the digest is the ranked list of the minute's posts.  A minute that has
+(symbol, minute) and handled by one stateful operator: its state keeps the
+snapshot with the greatest (quote_ts, row_index) and the best ten posts of
+the minute, so it stays bounded however busy a symbol is.  A minute that has
 only quotes or only posts still forms a group, which gives the full-outer
 semantics without a stream-stream join, and every (symbol, minute) is
 appended once when the watermark (the slower side minus the lag) passes it.
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions import timeparts
 from tickertone.operators.digest import DIGEST_FIELDS, TOP_POSTS
 from tickertone.operators.timeline import finish_timeline
 from tickertone.sources.quotes import curate_snapshots
@@ -22,32 +23,81 @@ from tickertone.streaming.posts import scored_mentions_stream
 TIMELINE_LATENESS = "5 minutes"
 
 
+def _timeline_state(n: int):
+    """Group-state function for one (symbol, minute) of the timeline.
+
+    The state holds the snapshot with the greatest (quote_ts, row_index) and
+    the best ``n`` posts seen so far, so it stays bounded for a hot symbol.
+    It is emitted once when the watermark passes the end of the minute.
+    """
+    import json
+
+    import pandas as pd
+
+    def order(p):
+        return (-p["polarity"], p["ts"], p["post_id"] is None, p["post_id"] or 0, p["text"],
+                p["support_count"])
+
+    def run(key, batches, state):
+        symbol, minute_ts = key
+        saved = json.loads(state.get[0]) if state.exists else {"q": None, "p": None}
+        if state.hasTimedOut:
+            state.remove()
+            q, posts = saved["q"], saved["p"]
+            posts = None if posts is None else [dict(p, ts=pd.Timestamp(p["ts"], unit="us"))
+                                                for p in posts]
+            yield pd.DataFrame({
+                "symbol": [symbol], "minute_ts": [minute_ts],
+                "last_price": [None if q is None else q["last_price"]],
+                "day_high": [None if q is None else q["day_high"]],
+                "day_low": [None if q is None else q["day_low"]],
+                "top_posts": [posts]})
+            return
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                if rec["kind"] == "q":
+                    cand = {"k": [int(pd.Timestamp(rec["quote_ts"]).value // 1000), int(rec["row_index"])]}
+                    for f in ("last_price", "day_high", "day_low"):
+                        cand[f] = None if pd.isna(rec[f]) else float(rec[f])
+                    if saved["q"] is None or cand["k"] > saved["q"]["k"]:
+                        saved["q"] = cand
+                else:
+                    post_id = rec["post_id"]
+                    posts = saved["p"] or []
+                    posts.append({
+                        "post_id": None if pd.isna(post_id) else int(post_id),
+                        "ts": int(pd.Timestamp(rec["ts"]).value // 1000),
+                        "text": rec["text"], "support_count": int(rec["support_count"]),
+                        "sentiment": rec["sentiment"], "polarity": float(rec["polarity"])})
+                    saved["p"] = sorted(posts, key=order)[:n]
+        state.update((json.dumps(saved),))
+        state.setTimeoutTimestamp(int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000 - 1)
+        return
+        yield
+
+    return run
+
+
+TIMELINE_STATE_OUTPUT = (
+    "symbol string, minute_ts timestamp, last_price double, day_high double, day_low double, "
+    "top_posts array<struct<post_id:bigint,ts:timestamp,text:string,support_count:bigint,"
+    "sentiment:string,polarity:double>>")
+
+
 def timeline_stream(raw_quotes: DataFrame, records: DataFrame, symbols: DataFrame,
                     lexicon_entries, lateness: str = TIMELINE_LATENESS,
                     n: int = TOP_POSTS) -> DataFrame:
+    """Minute rows of price and posts, appended once each minute has settled."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
     quote_side = (curate_snapshots(raw_quotes).withWatermark("quote_ts", lateness)
-                  .select("symbol", F.col("quote_ts").alias("event_ts"),
-                          F.struct("quote_ts", "row_index").alias("q_order"),
-                          F.struct("last_price", "day_high", "day_low").alias("q"),
-                          F.lit(None).cast("struct<k1:double,k2:timestamp,k3:boolean,k4:bigint,"
-                                           "k5:string,k6:bigint,v:struct<post_id:bigint,ts:timestamp,"
-                                           "text:string,support_count:bigint,sentiment:string,"
-                                           "polarity:double>>").alias("p")))
+                  .select(F.lit("q").alias("kind"), "symbol",
+                          timeparts.minute_start("quote_ts").alias("minute_ts"),
+                          "quote_ts", "row_index", "last_price", "day_high", "day_low"))
     m = scored_mentions_stream(records, symbols, lexicon_entries, lateness)
-    post_side = m.select(
-        "symbol", F.col("ts").alias("event_ts"),
-        F.lit(None).cast("struct<quote_ts:timestamp,row_index:bigint>").alias("q_order"),
-        F.lit(None).cast("struct<last_price:double,day_high:double,day_low:double>").alias("q"),
-        F.struct((-F.col("polarity")).alias("k1"), F.col("ts").alias("k2"),
-                 F.col("post_id").isNull().alias("k3"), F.col("post_id").alias("k4"),
-                 F.col("text").alias("k5"), F.col("support_count").alias("k6"),
-                 F.struct(*DIGEST_FIELDS).alias("v")).alias("p"))
-    both = quote_side.unionByName(post_side)
-    grouped = (both.groupBy(F.window("event_ts", "60 seconds").alias("w"), "symbol")
-               .agg(F.max_by("q", "q_order").alias("_q"), F.collect_list("p").alias("_p")))
-    top = F.when(F.size("_p") > 0, F.transform(F.slice(F.array_sort("_p"), 1, n), lambda x: x["v"]))
-    flat = grouped.select("symbol", F.col("w.start").alias("minute_ts"),
-                          F.col("_q.last_price").alias("last_price"),
-                          F.col("_q.day_high").alias("day_high"),
-                          F.col("_q.day_low").alias("day_low"), top.alias("top_posts"))
-    return finish_timeline(flat)
+    post_side = m.select(F.lit("p").alias("kind"), "symbol",
+                         timeparts.minute_start("ts").alias("minute_ts"), *DIGEST_FIELDS)
+    both = quote_side.unionByName(post_side, allowMissingColumns=True)
+    rows = both.groupBy("symbol", "minute_ts").applyInPandasWithState(
+        _timeline_state(n), TIMELINE_STATE_OUTPUT, "saved string", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return finish_timeline(rows)
