@@ -38,10 +38,10 @@ def posts_stream(records: DataFrame, lateness: str) -> DataFrame:
 
 def scored_mentions_stream(records: DataFrame, symbols: DataFrame, lexicon_entries,
                            lateness: str = DIGEST_LATENESS) -> DataFrame:
-    tagged = tag_mentions(posts_stream(records, lateness), symbols)
-    scored = sentiment.score_with_map(tagged.withColumn("clean_text", clean_text(F.col("text"))),
-                                      lexicon_entries, "clean_text")
-    return scored.withColumn("support_count", F.col("favorite_count") + F.col("retweet_count"))
+    posts = posts_stream(records, lateness).withColumn("clean_text", clean_text(F.col("text")))
+    scored = sentiment.score_with_map(posts, lexicon_entries, "clean_text").drop("clean_text")
+    tagged = tag_mentions(scored, symbols)
+    return tagged.withColumn("support_count", F.col("favorite_count") + F.col("retweet_count"))
 
 
 # Columns of a scored mention kept in a digest's running state.
