@@ -75,9 +75,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, ts, the post fields, reject_reason.
     """
     p = F.from_json(F.col("value").cast("string"), POST_PAYLOAD)
+    # The parsed payload leaves a generator, which later filters on its fields
+    # cannot be pushed beneath; each payload is therefore parsed exactly once.
     parsed = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"),
-        F.col("value").isNull().alias("_null_value"), p.alias("_p"))
+        F.col("value").isNull().alias("_null_value"),
+        F.explode(F.array(p)).alias("_p"))
     payload = F.col("_p")
     unreadable = payload.isNull() | (
         payload["id"].isNull() & payload["text"].isNull() & payload["lang"].isNull()
