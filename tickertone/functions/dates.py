@@ -1,4 +1,4 @@
-"""Reading free-text dates."""
+"""Reading dates and times written as text."""
 
 from __future__ import annotations
 
@@ -15,6 +15,12 @@ def read_day_month_year(c: Column) -> Column:
     return F.when(c.rlike(pattern), F.try_to_date(normalized, "d-MMM-yyyy"))
 
 
+def parse_post_time(c) -> F.Column:
+    """``EEE MMM dd HH:mm:ss +0000 yyyy`` text to a UTC instant."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.try_to_timestamp(F.substring(col, 5, 100), F.lit("MMM dd HH:mm:ss xx yyyy"))
+
+
 # Relative words and how many days before ``as_of`` they mean.
 RELATIVE_DAYS = {"today": 0, "yesterday": 1, "day before yesterday": 2}
 

@@ -11,8 +11,9 @@ from tickertone.operators import digest, graph
 from tickertone.operators import quotes as quote_ops
 from tickertone.operators.joins import semi_join
 from tickertone.operators.mentions import mentioning_posts, tag_mentions
+from tickertone.operators.timeline import timeline
 from tickertone.operators.topk import rank_within
-from tickertone.plans.common import curated_quotes, decoded_posts, lexicon, symbols
+from tickertone.plans.common import curated_quotes, decoded_posts, symbols
 from tickertone.plans.posts import mentions as scored_mentions
 
 
@@ -123,7 +124,6 @@ def comention_components(spark: SparkSession, root: str,
 
 def company_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's minute price beside that minute's digest."""
-    from tickertone.operators.timeline import timeline
     quotes = quote_ops.last_snapshot_per_minute(curated_quotes(spark, root))
     digests = digest.minute_digests(scored_mentions(spark, root))
     return timeline(quotes, digests)

@@ -1,6 +1,6 @@
 """DuckDB statements of what the quote jobs compute, used to test them."""
 
-from tickertone.plans.posts_sql import local_date_sql, minute_start_sql
+from tickertone.plans.posts_sql import minute_start_sql
 
 NUMBER_RE = r"^-?[0-9,]*[0-9][0-9,]*(\.[0-9]+)?$"
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickertone.functions.dates import parse_post_time
 from tickertone.schemas import POST_PAYLOAD, TOPIC_RECORD
 
 POST_COLUMNS = ["partition", "offset", "ts", "post_id", "text", "lang",
@@ -55,7 +56,6 @@ def read_post_json(spark: SparkSession, path: str, streaming: bool = False,
     The post time is the payload's ``created_at`` (``EEE MMM dd HH:mm:ss
     +0000 yyyy``); rows lacking text or a count are dropped.
     """
-    from tickertone.sources.archive import parse_post_time
     schema = T.StructType(POST_PAYLOAD.fields + [T.StructField("created_at", T.StringType())])
     reader = (spark.readStream if streaming else spark.read).schema(schema)
     if multi_line:
