@@ -62,11 +62,13 @@ def tag_by_substrings(with_text: DataFrame, dictionary: DataFrame) -> DataFrame:
     the text.
     """
     lengths = [r[0] for r in dictionary.select(F.length("_needle")).distinct().collect()]
+    def cut_at(n):
+        return lambda start: F.substring(F.col("_mtext"), start, F.lit(n))
+
     grams = []
     for n in lengths:
         starts = F.sequence(F.lit(1), F.greatest(F.length("_mtext") - F.lit(n - 1), F.lit(0)))
-        grams.append(F.transform(F.filter(starts, lambda s: s > 0),
-                                 lambda s, n=n: F.substring(F.col("_mtext"), s, n)))
+        grams.append(F.transform(F.filter(starts, lambda s: s > 0), cut_at(n)))
     cut = with_text.withColumn("_needle", F.explode(F.array_distinct(F.flatten(F.array(*grams)))))
     return cut.join(dictionary, "_needle")
 
