@@ -96,3 +96,26 @@ def test_board_json_round_trip(spark, sf0001):
         assert set(parsed) == {"symbol", "open", "high", "low", "last"}
         b = board[(r["source_path"], r["symbol"])]
         assert [parsed[k] for k in ("open", "high", "low", "last")] == [b["open"], b["high"], b["low"], b["last"]]
+
+
+def test_merge_keeps_newest_pull(spark, tmp_path):
+    from tickertone.sinks.tables import merge_latest
+    current = spark.createDataFrame([(1, 10, dt.datetime(2024, 1, 1, 4)), (2, 20, dt.datetime(2024, 1, 1, 4))],
+                                    "post_id long, favorite_count long, pulled_at timestamp")
+    updates = spark.createDataFrame([(1, 15, dt.datetime(2024, 1, 1, 5)), (2, 5, dt.datetime(2024, 1, 1, 3)),
+                                     (3, 1, dt.datetime(2024, 1, 1, 5))],
+                                    "post_id long, favorite_count long, pulled_at timestamp")
+    path = str(tmp_path / "latest-v2")
+    merge_latest(current, updates, "post_id", ["pulled_at"], path)
+    got = sorted((r["post_id"], r["favorite_count"]) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 15), (2, 20), (3, 1)]
+
+
+def test_posts_store_partitions_by_local_date(spark, sf0001, tmp_path):
+    from tickertone.sinks.tables import write_posts
+    path = str(tmp_path / "posts")
+    decoded = posts.post_decode(spark, sf0001)
+    write_posts(decoded, path)
+    write_posts(decoded, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == decoded.count()
