@@ -119,3 +119,13 @@ def test_posts_store_partitions_by_local_date(spark, sf0001, tmp_path):
     write_posts(decoded, path)
     stored = spark.read.parquet(path)
     assert stored.count() == decoded.count()
+
+
+def test_daily_run_is_repeatable(spark, sf0001, tmp_path):
+    from tickertone.plans.daily import run_daily
+    out = str(tmp_path / "curated")
+    first = run_daily(spark, sf0001, out)
+    second = run_daily(spark, sf0001, out)
+    assert first == second
+    assert first["digests"] == posts.post_digest_backfill(spark, sf0001).count()
+    assert first["quotes"] == quotes.quote_landing_curate(spark, sf0001).count()
