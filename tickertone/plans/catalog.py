@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickertone.plans import analytics_sql, market_sql, posts_sql, quotes_sql
+from tickertone.plans import analytics_sql, archive_sql, market_sql, posts_sql, quotes_sql
 
 # Job name -> DuckDB statement over the raw tables, for jobs whose result
 # can be stated exactly in SQL.
@@ -66,6 +66,8 @@ ORACLE_SQL = {
     "quote_lookup": quotes_sql.QUOTE_LOOKUP_SQL,
     "quote_history_append": quotes_sql.HISTORY_APPEND_SQL,
     "digest_lookup": posts_sql.DIGEST_LOOKUP_SQL,
+    "post_archive_load": archive_sql.ARCHIVE_POSTS_SQL,
+    "archive_post_latest": archive_sql.LATEST_PULLS_SQL,
 }
 
 
