@@ -25,21 +25,46 @@ SESSION_LATENESS = "10 minutes"
 SESSION_GAP = "5 minutes"
 
 
-def records_once(records: DataFrame, lateness: str) -> DataFrame:
-    """Parsed records, watermarked on ts, each (topic, partition, offset) once."""
-    parsed = parse_records(records).withWatermark("ts", lateness)
+def window_delay(lateness: str) -> str:
+    """Watermark delay on window ends for an allowed lateness.
+
+    Spark treats a row exactly at the watermark as late; one millisecond more
+    keeps a window that ends exactly ``lateness`` before the newest window end
+    open, so it still takes rows until a later window end passes it.
+    """
+    return f"{lateness} 1 millisecond"
+
+
+def records_once(records: DataFrame, lateness: str, window_seconds: int | None = None) -> DataFrame:
+    """Parsed records, watermarked, each (topic, partition, offset) once.
+
+    Without ``window_seconds`` the watermark is on the record time ``ts``.
+    With it, the watermark is on ``window_end``, the end of the record's
+    UTC-aligned window: a record is then only dropped as late once its whole
+    window is behind the watermark, never while its window is still open.
+    """
+    parsed = parse_records(records)
+    if window_seconds is None:
+        parsed = parsed.withWatermark("ts", lateness)
+    else:
+        end = timeparts.floor_ts("ts", window_seconds) + F.expr(f"INTERVAL {window_seconds} SECONDS")
+        parsed = parsed.withColumn("window_end", end).withWatermark("window_end",
+                                                                     window_delay(lateness))
     return parsed.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
 
 
-def posts_stream(records: DataFrame, lateness: str) -> DataFrame:
-    """Complete posts of a record stream."""
-    return records_once(records, lateness).where(F.col("reject_reason").isNull()).select(
-        *POST_COLUMNS)
+def posts_stream(records: DataFrame, lateness: str, window_seconds: int | None = None) -> DataFrame:
+    """Complete posts of a record stream (plus ``window_end`` when windowed)."""
+    extra = [] if window_seconds is None else ["window_end"]
+    return (records_once(records, lateness, window_seconds)
+            .where(F.col("reject_reason").isNull()).select(*POST_COLUMNS, *extra))
 
 
 def scored_mentions_stream(records: DataFrame, symbols: DataFrame, lexicon_entries,
-                           lateness: str = DIGEST_LATENESS) -> DataFrame:
-    posts = posts_stream(records, lateness).withColumn("clean_text", clean_text(F.col("text")))
+                           lateness: str = DIGEST_LATENESS,
+                           window_seconds: int | None = None) -> DataFrame:
+    posts = (posts_stream(records, lateness, window_seconds)
+             .withColumn("clean_text", clean_text(F.col("text"))))
     scored = sentiment.score_with_map(posts, lexicon_entries, "clean_text").drop("clean_text")
     tagged = tag_mentions(scored, symbols)
     return tagged.withColumn("support_count", F.col("favorite_count") + F.col("retweet_count"))
@@ -86,8 +111,9 @@ def _top_posts_state(n: int):
                 })
             kept = sorted(kept, key=order)[:n]
         state.update((json.dumps(kept),))
-        end_ms = int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000
-        state.setTimeoutTimestamp(end_ms - 1)
+        # Fires once the watermark is past the window end; rows whose window
+        # end is behind the watermark are dropped before reaching this state.
+        state.setTimeoutTimestamp(int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000)
         return
         yield
 
@@ -103,11 +129,14 @@ def digest_stream(records: DataFrame, symbols: DataFrame, lexicon_entries,
     """Minute digests, each emitted once when its window closes (append mode).
 
     Each (symbol, minute) keeps a running top ``n`` in its group state, so
-    state stays bounded for a hot symbol.
+    state stays bounded for a hot symbol.  The watermark runs on window ends
+    with the allowed lateness: a window is emitted once the newest window end
+    seen is more than the lateness past it, and only records of windows
+    already emitted are dropped as late.
     """
-    m = scored_mentions_stream(records, symbols, lexicon_entries, lateness)
+    m = scored_mentions_stream(records, symbols, lexicon_entries, lateness, window_seconds=60)
     keyed = m.withColumn("minute_ts", timeparts.minute_start("ts")).select(
-        "symbol", "minute_ts", *DIGEST_FIELDS)
+        "symbol", "minute_ts", "window_end", *DIGEST_FIELDS)
     top = keyed.groupBy("symbol", "minute_ts").applyInPandasWithState(
         _top_posts_state(n), DIGEST_OUTPUT, "kept string", "append",
         GroupStateTimeout.EventTimeTimeout)

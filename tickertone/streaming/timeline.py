@@ -19,7 +19,7 @@ from tickertone.functions import timeparts
 from tickertone.operators.digest import DIGEST_FIELDS, TOP_POSTS
 from tickertone.operators.timeline import finish_timeline
 from tickertone.sources.quotes import curate_snapshots
-from tickertone.streaming.posts import scored_mentions_stream
+from tickertone.streaming.posts import scored_mentions_stream, window_delay
 
 TIMELINE_LATENESS = "5 minutes"
 
@@ -72,7 +72,7 @@ def _timeline_state(n: int):
                         "sentiment": rec["sentiment"], "polarity": float(rec["polarity"])})
                     saved["p"] = sorted(posts, key=order)[:n]
         state.update((json.dumps(saved),))
-        state.setTimeoutTimestamp(int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000 - 1)
+        state.setTimeoutTimestamp(int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000)
         return
         yield
 
@@ -89,13 +89,16 @@ def timeline_stream(raw_quotes: DataFrame, records: DataFrame, symbols: DataFram
                     lexicon_entries, lateness: str = TIMELINE_LATENESS,
                     n: int = TOP_POSTS) -> DataFrame:
     """Minute rows of price and posts, appended once each minute has settled."""
-    quote_side = (curate_snapshots(raw_quotes).withWatermark("quote_ts", lateness)
+    minute_end = timeparts.minute_start("quote_ts") + F.expr("INTERVAL 60 SECONDS")
+    quote_side = (curate_snapshots(raw_quotes).withColumn("window_end", minute_end)
+                  .withWatermark("window_end", window_delay(lateness))
                   .select(F.lit("q").alias("kind"), "symbol",
-                          timeparts.minute_start("quote_ts").alias("minute_ts"),
+                          timeparts.minute_start("quote_ts").alias("minute_ts"), "window_end",
                           "quote_ts", "row_index", "last_price", "day_high", "day_low"))
-    m = scored_mentions_stream(records, symbols, lexicon_entries, lateness)
+    m = scored_mentions_stream(records, symbols, lexicon_entries, lateness, window_seconds=60)
     post_side = m.select(F.lit("p").alias("kind"), "symbol",
-                         timeparts.minute_start("ts").alias("minute_ts"), *DIGEST_FIELDS)
+                         timeparts.minute_start("ts").alias("minute_ts"), "window_end",
+                         *DIGEST_FIELDS)
     both = quote_side.unionByName(post_side, allowMissingColumns=True)
     rows = both.groupBy("symbol", "minute_ts").applyInPandasWithState(
         _timeline_state(n), TIMELINE_STATE_OUTPUT, "saved string", "append",
