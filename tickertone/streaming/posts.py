@@ -24,6 +24,9 @@ DEDUP_LATENESS = "20 minutes"
 SESSION_LATENESS = "10 minutes"
 SESSION_GAP = "5 minutes"
 
+# Merge session windows within each partition before shuffling them.
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def window_delay(lateness: str) -> str:
     """Watermark delay on window ends for an allowed lateness.
@@ -176,7 +179,13 @@ def sliding_mentions_stream(records: DataFrame, symbols: DataFrame,
 
 def author_sessions_stream(records: DataFrame, gap: str = SESSION_GAP,
                            lateness: str = SESSION_LATENESS) -> DataFrame:
-    """Bursts of each author's posts separated by quiet gaps of ``gap``."""
+    """Bursts of each author's posts separated by quiet gaps of ``gap``.
+
+    Sessions are merged inside each input partition before the shuffle, so a
+    bot account posting a large share of a micro-batch reaches its task as a
+    few partial sessions rather than as all of its rows.
+    """
+    records.sparkSession.conf.set(LOCAL_SESSION_MERGE, "true")
     posts = posts_stream(records, lateness).where(F.col("author_id").isNotNull())
     grouped = (posts.groupBy("author_id", F.session_window("ts", gap).alias("s"))
                .agg(F.count(F.lit(1)).alias("n_posts")))
