@@ -26,14 +26,14 @@ def parse_number(c) -> Column:
     """Text to double under the comma-group rule; other text becomes null."""
     c = _col(c).cast("string")
     return F.when(c.rlike(NUMBER_PATTERN),
-                  F.regexp_replace(c, ",", "").try_cast("double"))
+                  F.replace(c, F.lit(","), F.lit("")).try_cast("double"))
 
 
 def parse_decimal(c, precision: int = 38, scale: int = 6) -> Column:
     """Text to an exact decimal under the same rule."""
     c = _col(c).cast("string")
     return F.when(c.rlike(NUMBER_PATTERN),
-                  F.regexp_replace(c, ",", "").try_cast(f"decimal({precision},{scale})"))
+                  F.replace(c, F.lit(","), F.lit("")).try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_whole_number(c) -> Column:

@@ -37,19 +37,25 @@ def read_landed_csv(spark: SparkSession, path: str, streaming: bool = False,
 
 
 def path_time(file_path) -> dict:
-    """Local trade date, hour and minute parsed from a landed file path."""
+    """Local trade date, hour and minute parsed from a landed file path.
+
+    The path's tail (``yyyy_MM_dd/stock_data_H_M.csv``) is matched once and
+    split; the same expression feeds all three parts, so it is evaluated
+    once per row.
+    """
     c = F.col(file_path) if isinstance(file_path, str) else file_path
+    tail = F.regexp_extract(c, PATH_TIME_PATTERN, 0)
+    parts = F.split(tail, "[_/.]")
+    matched = tail != F.lit("")
 
     def part(i):
-        return F.regexp_extract(c, PATH_TIME_PATTERN, i).cast("int")
+        return F.element_at(parts, i).cast("int")
 
-    matched = c.rlike(PATH_TIME_PATTERN)
-    trade_date = F.when(matched, F.try_to_date(
-        F.regexp_extract(c, PATH_TIME_PATTERN, 0).substr(1, 10), "yyyy_MM_dd"))
+    trade_date = F.when(matched, F.try_to_date(tail.substr(1, 10), "yyyy_MM_dd"))
     return {
         "trade_date": trade_date,
-        "hour": F.when(matched, part(4)),
-        "minute": F.when(matched, part(5)),
+        "hour": F.when(matched, part(6)),
+        "minute": F.when(matched, part(7)),
     }
 
 
