@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from tickertone.session import checkpoint_root
 
 
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
+def _checkpoint_available(spark) -> bool:
+    """Point checkpoint() at the session's shared folder; False when none is set."""
+    if spark.sparkContext.getCheckpointDir():
+        return True
+    try:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    except RuntimeError:
+        return False
+    return True
 
 
 CHECKPOINT_EVERY = 4
@@ -27,16 +33,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 1000, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """(vertex, component) where component is the least vertex id reached."""
     spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    can_checkpoint = _checkpoint_available(spark)
+
+    def persist(df, cut: bool):
+        # Without a shared checkpoint folder the rounds stay cached instead;
+        # results are the same, only the lineage is not cut.
+        if cut and can_checkpoint:
+            return df.checkpoint()
+        df = df.cache()
+        df.count()
+        return df
+
     both = (edges.select(F.col(src).alias("v"), F.col(dst).alias("n"))
             .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("n")))
             .distinct())
-    both = both.checkpoint()
-    labels = both.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
+    both = persist(both, True)
+    labels = persist(both.select("v").distinct().withColumn("label", F.col("v")), True)
     for round_no in range(1, max_rounds + 1):
         offers = both.join(labels.withColumnRenamed("v", "n"), "n").select("v", "label")
         updated = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
+        updated = persist(updated, round_no % checkpoint_every == 0)
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "v")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels.unpersist()
