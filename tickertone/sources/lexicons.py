@@ -1,0 +1,36 @@
+"""Published word-valence lexicons, read as Spark tables of (word, weight).
+
+Weights are integer hundredths in [-100, 100], the scale the scoring
+functions use.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# AFINN-111 (F. Nielsen, "A new ANEW: evaluation of a word list for sentiment
+# analysis in microblogs", 2011): tab-separated word and integer valence
+# from -5 to 5.  A copy ships with the PySpark distribution.
+AFINN_SCALE = 20
+
+
+def pyspark_afinn_path() -> str | None:
+    """Path of the AFINN-111 copy inside the installed PySpark, if present."""
+    import pyspark
+    path = os.path.join(os.path.dirname(pyspark.__file__), "data", "streaming", "AFINN-111.txt")
+    return path if os.path.exists(path) else None
+
+
+def read_afinn(spark: SparkSession, path: str) -> DataFrame:
+    """AFINN entries as (word, weight); multi-word phrases are left out.
+
+    Tokens never contain white space, so phrases could not match a token.
+    """
+    raw = spark.read.schema("word string, valence int").option("sep", "\t").csv(path)
+    return (raw.where(F.col("word").isNotNull() & F.col("valence").isNotNull()
+                      & ~F.col("word").rlike(r"\s"))
+            .select(F.lower("word").alias("word"),
+                    (F.col("valence") * AFINN_SCALE).cast("int").alias("weight")))
