@@ -40,3 +40,15 @@ def test_join_scoring_equals_embedded_lexicon(spark, sf0001):
     embedded = score_with_map(cleaned, lexicon_entries(lex)).select(*cols)
     joined = score_with_join(cleaned, lex, ["partition", "offset"]).select(*cols)
     assert _rows(joined) == _rows(embedded)
+
+
+def test_two_level_lexicon_equals_join(spark, sf0001):
+    from tickertone.sources.lexicons import pyspark_afinn_path, read_afinn
+    afinn = read_afinn(spark, pyspark_afinn_path())
+    entries = lexicon_entries(afinn)
+    assert entries is not None and len(entries) > 1000
+    cleaned = decoded_posts(spark, sf0001).withColumn("clean_text", clean_text(F.col("text")))
+    cols = ["partition", "offset", "polarity", "sentiment"]
+    embedded = score_with_map(cleaned, entries).select(*cols)
+    joined = score_with_join(cleaned, afinn, ["partition", "offset"]).select(*cols)
+    assert _rows(embedded) == _rows(joined)
