@@ -40,23 +40,25 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         # results are the same, only the lineage is not cut.
         if cut and can_checkpoint:
             return df.checkpoint()
-        df = df.cache()
-        df.count()
-        return df
+        return df.cache()
 
     both = (edges.select(F.col(src).alias("v"), F.col(dst).alias("n"))
             .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("n")))
             .distinct())
     both = persist(both, True)
     labels = persist(both.select("v").distinct().withColumn("label", F.col("v")), True)
+    held = labels
     for round_no in range(1, max_rounds + 1):
-        offers = both.join(labels.withColumnRenamed("v", "n"), "n").select("v", "label")
-        updated = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
-        updated = persist(updated, round_no % checkpoint_every == 0)
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = updated
+        offers = (both.join(labels.withColumnRenamed("v", "n"), "n")
+                  .groupBy("v").agg(F.min("label").alias("_offer")))
+        step = labels.join(offers, "v", "left").select(
+            "v", F.least("label", F.coalesce("_offer", "label")).alias("label"),
+            F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_changed"))
+        step = persist(step, round_no % checkpoint_every == 0)
+        changed = step.where("_changed").count()
+        held.unpersist()
+        held = step
+        labels = step.select("v", "label")
         if changed == 0:
             break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
