@@ -1,6 +1,8 @@
 """Plan shape: no Python evaluation, partial top-n, single shuffles, pruning."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 from tickertone.plans import catalog, posts, quotes
 from tickertone.sinks.tables import write_quotes
 from tickertone.sources.quotes import read_quotes_minute
@@ -53,3 +55,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = sorted(map(tuple, posts.post_digest_backfill(spark, sf0001).collect()), key=repr)
     assert a == b
+
+
+def _canonical(df):
+    """Rows with instants as epoch microseconds and nested values as UTC JSON."""
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType)
+            else F.to_json(F.struct(F.col(f.name)), {"timeZone": "UTC"}).alias(f.name)
+            if f.dataType.typeName() in ("array", "struct", "map")
+            else F.col(f.name) for f in df.schema.fields]
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+
+
+# Co-mention clusters hold no times; leaving them out saves their iterative rounds.
+@pytest.mark.parametrize("name", sorted(set(catalog.jobs()) - {"comention_components"}))
+def test_results_do_not_depend_on_session_zone(spark, sf0001, name):
+    job = catalog.jobs()[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = _canonical(job(spark, sf0001))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        in_local = _canonical(job(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_local == in_utc
