@@ -1,8 +1,10 @@
-"""Plan shape: no Python evaluation, partial top-n, single shuffles, pruning."""
+"""Plan shape (no Python evaluation, partial top-n, single shuffles, pruning)
+and independence from partitioning and the session time zone."""
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
+
 from tickertone.plans import catalog, posts, quotes
 from tickertone.sinks.tables import write_quotes
 from tickertone.sources.quotes import read_quotes_minute
