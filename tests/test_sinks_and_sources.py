@@ -129,3 +129,20 @@ def test_daily_run_is_repeatable(spark, sf0001, tmp_path):
     assert first == second
     assert first["digests"] == posts.post_digest_backfill(spark, sf0001).count()
     assert first["quotes"] == quotes.quote_landing_curate(spark, sf0001).count()
+
+
+def test_reloading_a_minute_replaces_only_that_minute(spark, sf0001, tmp_path):
+    from tickertone.sinks.tables import write_quotes
+    path = str(tmp_path / "quotes")
+    curated = quotes.quote_landing_curate(spark, sf0001)
+    write_quotes(curated, path)
+    one = curated.select("trade_date", "hour", "minute").orderBy("trade_date", "hour", "minute").first()
+    minute = curated.where((F.col("trade_date") == one[0]) & (F.col("hour") == one[1])
+                           & (F.col("minute") == one[2]))
+    write_quotes(minute, path)
+    stored = spark.read.parquet(path).select(*curated.columns)
+    assert _rows(stored) == _rows(curated)
+    write_quotes(minute.withColumn("last_price", F.lit(1.0)), path)
+    changed = spark.read.parquet(path)
+    assert changed.count() == curated.count()
+    assert changed.where(F.col("last_price") == 1.0).count() == minute.count()
