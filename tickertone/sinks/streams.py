@@ -11,10 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
+
 def start_append(stream: DataFrame, path: str, checkpoint: str,
                  partition_cols=(), fmt: str = "parquet", available_now: bool = False,
-                 processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Append a stream's rows to a table folder under ``checkpoint``'s control."""
+                 processing_time: str | None = None, query_name: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Append a stream's rows to a table folder under ``checkpoint``'s control.
+
+    ``state_partitions`` sets how many partitions the stream's state is
+    split into.  A new query takes it from the session when it starts and
+    keeps it in its checkpoint for every later run, so it is applied only
+    while starting.
+    """
+    if state_partitions is not None:
+        conf = stream.sparkSession.conf
+        previous = conf.get(STATE_PARTITIONS_CONF)
+        conf.set(STATE_PARTITIONS_CONF, str(state_partitions))
+        try:
+            return start_append(stream, path, checkpoint, partition_cols, fmt, available_now,
+                                processing_time, query_name)
+        finally:
+            conf.set(STATE_PARTITIONS_CONF, previous)
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_cols:
