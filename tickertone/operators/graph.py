@@ -1,10 +1,13 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id as label and
-repeatedly takes the least label among itself and its neighbours.  Each
-round is one join and one aggregation.  Labels are cached between rounds and
-checkpointed to the shared checkpoint folder every few rounds, so lineage
-stays short and a lost executor recomputes at most those few rounds.
+Stars are contracted in alternation.  In the large step every vertex hands its
+greater neighbours to its least neighbour; in the small step it hands its lesser
+ones.  Edges then point ever closer to the least vertex of their component, and
+the number of rounds grows with the logarithm of the component's size, not with
+its diameter.  The rounds end when no edge changes, never earlier.
+
+Each round aggregates a minimum per vertex before it joins, so a vertex with very
+many neighbours is combined map-side and its join can be split.
 """
 
 from __future__ import annotations
@@ -12,60 +15,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import checkpoint_root
-
-
-def _checkpoint_available(spark) -> bool:
-    """Point checkpoint() at the session's shared folder; False when none is set."""
-    if spark.sparkContext.getCheckpointDir():
-        return True
-    try:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    except RuntimeError:
-        return False
-    return True
-
-
-CHECKPOINT_EVERY = 4
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """(vertex, component) where component is the least vertex id reached."""
-    spark = edges.sparkSession
-    can_checkpoint = _checkpoint_available(spark)
-
-    def persist(df, cut: bool):
-        # Without a shared checkpoint folder the rounds stay cached instead;
-        # results are the same, only the lineage is not cut.
-        if cut and can_checkpoint:
-            return df.checkpoint()
-        return df.cache()
-
-    both = (edges.select(F.col(src).alias("v"), F.col(dst).alias("n"))
-            .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("n")))
-            .distinct())
-    both = persist(both, True)
-    labels = persist(both.select("v").distinct().withColumn("label", F.col("v")), True)
-    held = labels
-    for round_no in range(1, max_rounds + 1):
-        offers = (both.join(labels.withColumnRenamed("v", "n"), "n")
-                  .groupBy("v").agg(F.min("label").alias("_offer")))
-        step = labels.join(offers, "v", "left").select(
-            "v", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            F.coalesce(F.col("_offer") < F.col("label"), F.lit(False)).alias("_changed"))
-        step = persist(step, round_no % checkpoint_every == 0)
-        changed = step.where("_changed").count()
-        held.unpersist()
-        held = step
-        labels = step.select("v", "label")
-        if changed == 0:
+from tickertone.session import cut_lineage
+
+
+def _contract(edges: DataFrame, greater_only: bool) -> DataFrame:
+    """Link neighbours of each vertex ``u`` to the least of ``u`` and its neighbours."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    linked = edges.join(least, "u")
+    if greater_only:
+        return linked.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return linked.select(F.explode(F.array(
+        F.struct(F.col("u"), F.col("m").alias("v")),
+        F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.u", "e.v")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array(F.struct("u", "v"), F.struct(
+        F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.u", "e.v")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(vertex, component) where component is the least vertex id reached.
+
+    Edges with a null end are ignored.  A vertex that only has an edge to itself is
+    a component of its own; an empty edge table gives an empty result.
+    """
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u is not null and v is not null")
+    given = cut_lineage(given.distinct())
+    vertices = _both_ways(given).select("u").distinct()
+    stars = given.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    seen = None
+    while True:
+        stars = _contract(_contract(_both_ways(stars), True), False).where("u <> v").distinct()
+        stars = cut_lineage(stars)
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        seen = state
+    roots = stars.groupBy("u").agg(F.min("v").alias("root"))
+    return vertices.join(roots, "u", "left").select(
+        F.col("u").alias("vertex"), F.coalesce("root", "u").alias("component"))
 
 
 def degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct neighbours per vertex."""
-    both = (edges.select(F.col(src).alias("v"), F.col(dst).alias("n"))
-            .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("n"))))
-    return both.groupBy("v").agg(F.countDistinct("n").alias("degree"))
+    both = _both_ways(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
+    return both.groupBy(F.col("u").alias("v")).agg(F.countDistinct("v").alias("degree"))

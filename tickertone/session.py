@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on or benefits from.  The jobs themselves never
 # depend on the session time zone; UTC only makes printed timestamps readable.
@@ -39,16 +40,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streams keep their progress there and jobs that cut lineage write their
     intermediate tables there, so it must be storage every executor reaches.
+    Where it is unset, a session whose tasks run inside its own process gets a
+    new temporary folder; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder.
+
+    Later reads come from those files, so they survive lost executors and never
+    repeat the work behind them.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
