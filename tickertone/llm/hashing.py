@@ -73,6 +73,13 @@ def row_slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[i
         first = last
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span of ``codes``; equal spans hash alike wherever they lie."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power_table(_BASE, len(codes)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(codes) + 1)[starts])
+
+
 @dataclass
 class Words:
     """The words of some texts: byte ranges, hashes, and each text's range of words."""
@@ -96,10 +103,7 @@ def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACES)
     tails = bounds[1:][bounds[1:] > 0] - 1
     closing[tails] = inside[tails]
     starts, ends = np.flatnonzero(opening), np.flatnonzero(closing) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
+    return Words(starts, ends, span_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, bounds))
 
 
 def ngrams(found: Words, size: int, whole_short: bool = True) -> tuple[np.ndarray, np.ndarray]:
