@@ -80,6 +80,11 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(codes) + 1)[starts])
 
 
+def byte_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of spans of UTF-8 bytes, with A-Z lower-cased."""
+    return span_hashes(_BYTE_CODES[data], starts, ends)
+
+
 @dataclass
 class Words:
     """The words of some texts: byte ranges, hashes, and each text's range of words."""
@@ -103,7 +108,7 @@ def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACES)
     tails = bounds[1:][bounds[1:] > 0] - 1
     closing[tails] = inside[tails]
     starts, ends = np.flatnonzero(opening), np.flatnonzero(closing) + 1
-    return Words(starts, ends, span_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, bounds))
+    return Words(starts, ends, byte_span_hashes(data, starts, ends), np.searchsorted(starts, bounds))
 
 
 def ngrams(found: Words, size: int, whole_short: bool = True) -> tuple[np.ndarray, np.ndarray]:
