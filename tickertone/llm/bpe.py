@@ -28,6 +28,8 @@ from tickertone.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Different pieces that a task remembers before it starts anew.
 REMEMBERED_PIECES = 1_000_000
+# Text whose new pieces are merged together; their index takes some 60 times as much memory.
+SLICE_BYTES = 1 << 20
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Endings that split off a word after an apostrophe.
@@ -220,7 +222,7 @@ class Encoder:
     def pieces(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of rows: each piece's place among the known ones, and pieces per row."""
         data, bounds = hashing.text_buffer(column)
-        for first, last in hashing.row_slices(bounds):
+        for first, last in hashing.row_slices(bounds, SLICE_BYTES):
             raw = data[bounds[first]:bounds[last]]
             text = raw.tobytes().decode()
             points = np.frombuffer(text.encode("utf-32-le"), np.uint32)

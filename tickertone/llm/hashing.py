@@ -24,6 +24,7 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _rng = np.random.default_rng(20240117)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)])
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACES = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -85,6 +86,11 @@ def byte_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return span_hashes(_BYTE_CODES[data], starts, ends)
 
 
+def exact_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of spans of bytes as they are."""
+    return span_hashes(_EXACT_CODES[data], starts, ends)
+
+
 @dataclass
 class Words:
     """The words of some texts: byte ranges, hashes, and each text's range of words."""
