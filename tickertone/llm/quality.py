@@ -27,12 +27,13 @@ from tickertone.sources.tables import read_table
 # The classifier is fitted on at most this many labelled documents, those with the
 # least hashes of their ids.  Everything else covers all documents.
 FITTED_DOCUMENTS = 10_000
-# Weight of a prior, in documents.
+# Weight of a site's prior and of a feature's, in documents.
 PRIOR_DOCUMENTS = 20
+FEATURE_PRIOR = 8
 # A feature counts if it marks this share of the rejected documents that no feature
 # before it marks, and as many documents at least, and is this log-odds strong.
 LEAST_SHARE = 0.002
-LEAST_DOCUMENTS = 5
+LEAST_DOCUMENTS = 12
 LEAST_WEIGHT = 1.5
 # Words of this many bytes also count by their beginning, so inflected forms count together.
 PREFIX_BYTES = 5
@@ -84,7 +85,7 @@ def _feature_lists(column: pa.Array) -> pa.Array:
 
 def _log_odds(rejected: np.ndarray, all_docs: np.ndarray, rate: float) -> np.ndarray:
     """Log-odds of rejection beyond ``rate``, shrunk towards none for few documents."""
-    share = (rejected + PRIOR_DOCUMENTS * rate) / (all_docs + PRIOR_DOCUMENTS)
+    share = (rejected + FEATURE_PRIOR * rate) / (all_docs + FEATURE_PRIOR)
     return np.log(share / (1 - share)) - math.log(rate / (1 - rate))
 
 
