@@ -30,10 +30,7 @@ FITTED_DOCUMENTS = 10_000
 # Weight of a site's prior and of a feature's, in documents.
 PRIOR_DOCUMENTS = 20
 FEATURE_PRIOR = 8
-# A feature counts if it marks this share of the rejected documents that no feature
-# before it marks, and as many documents at least, and is this log-odds strong.
-LEAST_SHARE = 0.002
-LEAST_DOCUMENTS = 12
+# A feature counts if it is this log-odds strong and unlikely to be one of chance.
 LEAST_WEIGHT = 1.5
 # Words of this many bytes also count by their beginning, so inflected forms count together.
 PREFIX_BYTES = 5
@@ -89,10 +86,18 @@ def _log_odds(rejected: np.ndarray, all_docs: np.ndarray, rate: float) -> np.nda
     return np.log(share / (1 - share)) - math.log(rate / (1 - rate))
 
 
+def _surprise(rejected: np.ndarray, accepted: np.ndarray, rate: float) -> np.ndarray:
+    """How unlikely such counts are if a feature says nothing, as a log-likelihood ratio."""
+    total = np.maximum(rejected + accepted, 1)
+    share = np.clip(rejected / total, 1e-12, 1 - 1e-12)
+    return np.where(share > rate, rejected * np.log(share / rate) + accepted * np.log((1 - share) / (1 - rate)), 0.0)
+
+
 def choose_features(lists: list[np.ndarray], rejected: np.ndarray) -> Evidence:
     """Pick the features that mark most rejected documents still unmarked, one by one.
 
-    So a word that only keeps company with a telling one is not picked.  With labels of
+    So a word that only keeps company with a telling one is not picked.  A feature has to
+    be more surprising than the best of as many features without meaning.  With labels of
     one kind alone there is nothing to tell apart, and no document has evidence.
     """
     if not len(rejected) or rejected.all() or not rejected.any():
@@ -101,14 +106,16 @@ def choose_features(lists: list[np.ndarray], rejected: np.ndarray) -> Evidence:
     docs = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     names, columns = np.unique(np.concatenate(lists), return_inverse=True)
     held = np.bincount(columns, minlength=len(names))
-    weights = _log_odds(np.bincount(columns[rejected[docs]], minlength=len(names)), held, rate)
+    accepted = np.bincount(columns[~rejected[docs]], minlength=len(names))
+    weights = _log_odds(held - accepted, held, rate)
     unmarked, picked = rejected.copy(), []
     usable = weights[columns] >= LEAST_WEIGHT
     docs, columns = docs[usable], columns[usable]
     while True:
         left = np.bincount(columns[unmarked[docs]], minlength=len(names))
-        best = int(np.argmax(left * weights))
-        if left[best] < max(LEAST_DOCUMENTS, LEAST_SHARE * rejected.sum()):
+        worth = np.where(_surprise(left, accepted, rate) > math.log(len(names)), left * weights, 0.0)
+        best = int(np.argmax(worth))
+        if worth[best] <= 0:
             break
         picked.append(best)
         unmarked[docs[columns == best]] = False
