@@ -13,6 +13,7 @@ import base64
 import os
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -27,9 +28,9 @@ from tickertone.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Different pieces that a task remembers before it starts anew.
-REMEMBERED_PIECES = 1_000_000
-# Text whose new pieces are merged together; their index takes some 60 times as much memory.
-SLICE_BYTES = 1 << 20
+REMEMBERED_PIECES = 500_000
+# Text whose new pieces are merged together; their index takes much more memory.
+SLICE_BYTES = 1 << 19
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Endings that split off a word after an apostrophe.
@@ -109,6 +110,11 @@ def _merges(ranks: dict[bytes, int]) -> dict[int, int]:
     return merges
 
 
+def _compact(values: np.ndarray) -> array:
+    """Four bytes a number, and quicker to index one by one than a numpy array."""
+    return array("i", values.astype(np.int32).tobytes())
+
+
 class Merger:
     """Encodes pieces by replaying the merges of one vocabulary."""
 
@@ -141,13 +147,12 @@ class Merger:
         order = order[np.searchsorted(first[order], 0):]
         seen, cuts = np.unique(first[order], return_index=True)
         places = dict(zip(seen.tolist(), (part.tolist() for part in np.split(order, cuts[1:]))))
-        symbols, pair = self.bytes[text].tolist(), first.tolist()
-        word = np.repeat(np.arange(len(pieces)), lengths)
+        symbols, pair = _compact(self.bytes[text]), _compact(first)
+        word = _compact(np.repeat(np.arange(len(pieces)), lengths))
         edge = np.zeros(len(text) + 1, bool)
         edge[ends] = edge[0] = True
-        after = np.where(edge[1:], -1, np.arange(1, len(text) + 1)).tolist()
-        before = np.where(edge[:-1], -1, np.arange(-1, len(text) - 1)).tolist()
-        word = word.tolist()
+        after = _compact(np.where(edge[1:], -1, np.arange(1, len(text) + 1)))
+        before = _compact(np.where(edge[:-1], -1, np.arange(-1, len(text) - 1)))
         merge, queue = self.merges.get, seen.tolist()
         while queue:
             rank = heappop(queue)
@@ -183,7 +188,7 @@ class Merger:
                     else:
                         places[found] = [start]
                         heappush(queue, found)
-        left = np.array(symbols)
+        left = np.frombuffer(symbols, np.int32)
         kept = np.concatenate([[0], np.cumsum(left >= 0)])[np.concatenate([[0], ends])].tolist()
         ids = left[left >= 0].tolist()
         return [ids[a:b] for a, b in zip(kept[:-1], kept[1:])]

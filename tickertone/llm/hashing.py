@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 # White space: space and the control characters from tab to carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
