@@ -3,6 +3,8 @@
 A byte goes if some window of ``WINDOW`` bytes over it also starts in a document with a
 smaller id.  Windows are never compared all with all:
 
+A text that equals an earlier one goes whole.  Of the others:
+
 1. Every window has an anchor, the short byte string in it with the least hash.  Equal
    windows have equal anchors, and neighbouring windows mostly share theirs, so there is
    about one anchor for every eighteen windows.  Anchors of a single document go first.
@@ -84,29 +86,35 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 ["anchor", "stretch", "id", "first", "bytes"])
 
 
-def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of windows that a smaller id has too; rows come by anchor, then id."""
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Byte ranges that a smaller id has too; rows come by anchor, then id.
+
+    Rows without bytes are known to be repeated as a whole.
+    """
     anchor, current = None, None
     earlier: set[bytes] = set()
     own: set[bytes] = set()
     for batch in batches:
         ids, firsts, lasts = [], [], []
-        for key, doc, first, text in zip(*(batch.column(n).to_pylist() for n in ("anchor", "id", "first", "bytes"))):
+        for key, doc, first, last, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if text is None:
+                ids.append(doc)
+                firsts.append(first)
+                lasts.append(last)
+                continue
             if key != anchor:
                 anchor, current, earlier, own = key, doc, set(), set()
             elif doc != current:
                 earlier |= own
                 current, own = doc, set()
             windows = [text[at:at + WINDOW] for at in range(len(text) - WINDOW + 1)]
-            if earlier:
-                found = [at for at, window in enumerate(windows) if window in earlier]
-                for at in found:
-                    if lasts and ids[-1] == doc and firsts[-1] <= first + at <= lasts[-1]:
-                        lasts[-1] = first + at + WINDOW
-                    else:
-                        ids.append(doc)
-                        firsts.append(first + at)
-                        lasts.append(first + at + WINDOW)
+            for at in [at for at, window in enumerate(windows) if window in earlier] if earlier else []:
+                if ids and ids[-1] == doc and firsts[-1] <= first + at <= lasts[-1]:
+                    lasts[-1] = max(lasts[-1], first + at + WINDOW)
+                else:
+                    ids.append(doc)
+                    firsts.append(first + at)
+                    lasts.append(first + at + WINDOW)
             own.update(windows)
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, firsts, lasts)], ["id", "first", "last"])
 
@@ -119,22 +127,29 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     window have no ranges, and rows without an id are compared with nothing.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    known = texts.where("id is not null")
+    named = texts.where("id is not null")  # the same in all joins, so that the texts are shuffled once
+    digests = named.select("id", F.sha2("text", 256).alias("digest"),
+                                                   F.octet_length("text").cast("long").alias("last"))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("id"))
+    copies = digests.join(firsts.withColumnRenamed("id", "original"), "digest").where(
+        (F.col("original") < F.col("id")) & (F.col("last") >= WINDOW)).select("id", F.lit(0).cast("long").alias("first"), "last")
+    known = named.join(firsts.select("id").hint("shuffle_hash"), "id", "left_semi")
     by_anchor = Window.partitionBy("anchor")
     shared = (known.mapInArrow(_anchors, "anchor long, id long")
               .withColumns({"low": F.min("id").over(by_anchor), "high": F.max("id").over(by_anchor)})
               .where("low < high").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    same = Window.partitionBy("anchor", "stretch")
     found = (known.join(shared.hint("shuffle_hash"), "id").select("id", "text", "anchors")
              .mapInArrow(_shared_stretches, "anchor long, stretch long, id long, first long, bytes binary")
              .withColumns({"low": F.min("stretch").over(by_anchor), "high": F.max("stretch").over(by_anchor)})
-             .withColumn("earliest", F.min("id").over(same)))
-    whole = found.where("earliest < id").select("id", "first", (F.col("first") + F.octet_length("bytes")).alias("last"))
-    edges = (found.where("earliest = id and low < high").select("anchor", "id", "first", "bytes")
-             .repartition("anchor").sortWithinPartitions("anchor", "id", "first")
-             .mapInArrow(_seen_windows, "id long, first long, last long"))
-    spans = whole.unionByName(edges).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return texts.join(spans.hint("shuffle_hash"), "id", "left").select(F.col("id").alias(id_col), "text", "spans")
+             .withColumn("earliest", F.min("id").over(Window.partitionBy("anchor", "stretch")))
+             .where("earliest < id or low < high")
+             .select("anchor", "id", "first", (F.col("first") + F.octet_length("bytes")).alias("last"),
+                     F.when(F.col("earliest") == F.col("id"), F.col("bytes")).alias("bytes"))
+             .sortWithinPartitions("anchor", "id", "first").mapInArrow(_repeated, "id long, first long, last long"))
+    spans = found.unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    rows = named.join(spans.hint("shuffle_hash"), "id", "left")
+    others = texts.where("id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return rows.unionByName(others).withColumnRenamed("id", id_col)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
