@@ -81,24 +81,3 @@ def test_sentiment_return_correlation_matches_python(spark, sf001):
         else:
             c = sum((a - mx) * (b - my) for a, b in pts) / math.sqrt(vx * vy)
             assert abs(got[sym]["correlation"] - c) < 1e-9
-
-
-def test_polarity_model_matches_python(spark, sf0001):
-    from tickertone.sources.lexicons import pyspark_afinn_path
-    path = pyspark_afinn_path()
-    weights = {}
-    with open(path, encoding="utf-8") as fh:
-        for line in fh:
-            word, value = line.rstrip("\n").split("\t")
-            if " " not in word:
-                weights[word.lower()] = int(value) * 20
-    got = posts.post_polarity_model(spark, sf0001).collect()
-    labels = set()
-    for r in got:
-        toks = r["clean_text"].lower().split()
-        units = [(-weights[t] if i and toks[i - 1] in ("no", "not", "never") else 2 * weights[t])
-                 for i, t in enumerate(toks) if t in weights]
-        want = 0.0 if not units else sum(units) / (200.0 * len(units))
-        assert abs(r["polarity"] - want) < 1e-12
-        labels.add(r["sentiment"])
-    assert labels == {"Negative", "Neutral", "Positive"}

@@ -43,12 +43,19 @@ def test_join_scoring_equals_embedded_lexicon(spark, sf0001):
 
 
 def test_two_level_lexicon_equals_join(spark, sf0001):
-    from tickertone.sources.lexicons import pyspark_afinn_path, read_afinn
-    afinn = read_afinn(spark, pyspark_afinn_path())
-    entries = lexicon_entries(afinn)
-    assert entries is not None and len(entries) > 1000
     cleaned = decoded_posts(spark, sf0001).withColumn("clean_text", clean_text(F.col("text")))
+    words = cleaned.select(F.explode(F.split(F.lower("clean_text"), " ")).alias("word")).where("word rlike '^[a-z]+$'")
+    large = words.distinct().orderBy("word").limit(1500).withColumn("weight", F.length("word") * 7 - 30)
+    entries = lexicon_entries(large)
+    assert len(entries) > 100
     cols = ["partition", "offset", "polarity", "sentiment"]
     embedded = score_with_map(cleaned, entries).select(*cols)
-    joined = score_with_join(cleaned, afinn, ["partition", "offset"]).select(*cols)
+    joined = score_with_join(cleaned, large, ["partition", "offset"]).select(*cols)
     assert _rows(embedded) == _rows(joined)
+
+
+def test_lexicon_too_large_to_embed_is_an_error(spark):
+    import pytest
+    large = spark.range(6000).selectExpr("concat('w', id) AS word", "1 AS weight")
+    with pytest.raises(ValueError):
+        score_with_map(spark.createDataFrame([("w1",)], "clean_text string"), lexicon_entries(large))

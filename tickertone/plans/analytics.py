@@ -15,6 +15,7 @@ from tickertone.operators.timeline import timeline
 from tickertone.operators.topk import rank_within
 from tickertone.plans.common import curated_quotes, decoded_posts, symbols
 from tickertone.plans.posts import mentions as scored_mentions
+from tickertone.session import cut_lineage
 
 
 def symbol_sentiment_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +116,7 @@ def comention_components(spark: SparkSession, root: str,
                                    lambda b: F.struct(a.alias("src"), b.alias("dst")))))).alias("e"))
     edges = (pairs.groupBy("e.src", "e.dst").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") >= min_posts).select("src", "dst"))
+    edges = cut_lineage(edges)
     comps = graph.connected_components(edges)
     deg = graph.degrees(edges)
     return (comps.join(deg, comps["vertex"] == deg["v"])

@@ -44,22 +44,6 @@ def score_posts(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("partition", "offset", "clean_text", "polarity", "sentiment")
 
 
-def post_polarity_model(spark: SparkSession, root: str, lexicon_path: str | None = None) -> DataFrame:
-    """Score posts with a published, pre-trained word-valence model (AFINN-111).
-
-    The valences replace the project lexicon; cleaning, tokens, negation and
-    labels are those of ``score_posts``.  With no ``lexicon_path`` the copy
-    shipped with PySpark is used.
-    """
-    from tickertone.sources.lexicons import pyspark_afinn_path, read_afinn
-    path = lexicon_path or pyspark_afinn_path()
-    if path is None:
-        raise FileNotFoundError("no AFINN-111 word list found; pass lexicon_path")
-    cleaned = clean_post_text(spark, root)
-    scored = digest.score_table(cleaned, read_afinn(spark, path))
-    return scored.select("partition", "offset", "clean_text", "polarity", "sentiment")
-
-
 def tag_mentions(spark: SparkSession, root: str) -> DataFrame:
     """(post, tracked symbol) pairs by case-insensitive substring match."""
     tagged = tag(decoded_posts(spark, root), symbols(spark, root))
@@ -213,7 +197,6 @@ def late_post_report(spark: SparkSession, root: str, block: int = OFFSET_BLOCK)
 
 # Jobs this module offers, by name.
 JOB_NAMES = [
-    "post_polarity_model",
     "post_rejects",
     "post_decode",
     "clean_post_text",

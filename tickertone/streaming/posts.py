@@ -93,20 +93,18 @@ def _top_posts_state(n: int):
                 p["support_count"])
 
     def run(key, batches, state):
-        symbol, minute_ts = key
+        symbol, minute_end = key
         if state.hasTimedOut:
             kept = json.loads(state.get[0])
             state.remove()
-            posts = [dict(p, ts=pd.Timestamp(p["ts"], unit="us")) for p in kept]
-            yield pd.DataFrame({"symbol": [symbol], "minute_ts": [minute_ts], "top_posts": [posts]})
+            yield pd.DataFrame({"symbol": [symbol], "minute_end": [minute_end], "top_posts": [kept]})
             return
         kept = json.loads(state.get[0]) if state.exists else []
         for pdf in batches:
             for rec in pdf.to_dict("records"):
-                post_id = rec["post_id"]
                 kept.append({
-                    "post_id": None if pd.isna(post_id) else int(post_id),
-                    "ts": int(pd.Timestamp(rec["ts"]).value // 1000),
+                    "post_id": None if rec["post_id"] is None else int(rec["post_id"]),
+                    "ts": int(rec["ts"]),
                     "text": rec["text"],
                     "support_count": int(rec["support_count"]),
                     "sentiment": rec["sentiment"],
@@ -116,15 +114,32 @@ def _top_posts_state(n: int):
         state.update((json.dumps(kept),))
         # Fires once the watermark is past the window end; rows whose window
         # end is behind the watermark are dropped before reaching this state.
-        state.setTimeoutTimestamp(int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000)
+        state.setTimeoutTimestamp(int(minute_end))
         return
         yield
 
     return run
 
 
-DIGEST_OUTPUT = ("symbol string, minute_ts timestamp, top_posts array<struct<post_id:bigint,"
-                 "ts:timestamp,text:string,support_count:bigint,sentiment:string,polarity:double>>")
+# Times are epoch numbers and post ids are text on their way through pandas, which would
+# shift timestamps by the session time zone and round ids that stand beside nulls.
+STATE_POSTS = ("array<struct<post_id:bigint,ts:bigint,text:string,support_count:bigint,"
+               "sentiment:string,polarity:double>>")
+DIGEST_OUTPUT = f"symbol string, minute_end long, top_posts {STATE_POSTS}"
+
+
+def for_state(mentions: DataFrame) -> DataFrame:
+    """Scored mentions keyed by (symbol, minute_end) in the form that state functions take."""
+    plain = {"post_id": F.col("post_id").cast("string"), "ts": F.unix_micros("ts")}
+    return mentions.select("symbol", F.unix_millis("window_end").alias("minute_end"), "window_end",
+                           *[plain[c].alias(c) if c in plain else F.col(c) for c in DIGEST_FIELDS])
+
+
+def from_state(rows: DataFrame) -> DataFrame:
+    """State output with ``minute_ts`` and post times as timestamps again."""
+    posts = F.transform("top_posts", lambda p: p.withField("ts", F.timestamp_micros(p["ts"])))
+    return (rows.withColumn("minute_ts", F.timestamp_millis(F.col("minute_end") - 60_000))
+            .withColumn("top_posts", posts).drop("minute_end"))
 
 
 def digest_stream(records: DataFrame, symbols: DataFrame, lexicon_entries,
@@ -138,11 +153,9 @@ def digest_stream(records: DataFrame, symbols: DataFrame, lexicon_entries,
     already emitted are dropped as late.
     """
     m = scored_mentions_stream(records, symbols, lexicon_entries, lateness, window_seconds=60)
-    keyed = m.withColumn("minute_ts", timeparts.minute_start("ts")).select(
-        "symbol", "minute_ts", "window_end", *DIGEST_FIELDS)
-    top = keyed.groupBy("symbol", "minute_ts").applyInPandasWithState(
+    top = from_state(for_state(m).groupBy("symbol", "minute_end").applyInPandasWithState(
         _top_posts_state(n), DIGEST_OUTPUT, "kept string", "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.EventTimeTimeout))
     return top.select(
         "symbol", "minute_ts",
         timeparts.local_date("minute_ts").alias("trade_date"),

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickertone.functions import timeparts
-from tickertone.operators.digest import DIGEST_FIELDS, TOP_POSTS
+from tickertone.operators.digest import TOP_POSTS
 from tickertone.operators.timeline import finish_timeline
 from tickertone.sources.quotes import curate_snapshots
-from tickertone.streaming.posts import scored_mentions_stream, window_delay
+from tickertone.streaming.posts import (STATE_POSTS, for_state, from_state,
+                                        scored_mentions_stream, window_delay)
 
 TIMELINE_LATENESS = "5 minutes"
 
@@ -40,15 +41,13 @@ def _timeline_state(n: int):
                 p["support_count"])
 
     def run(key, batches, state):
-        symbol, minute_ts = key
+        symbol, minute_end = key
         saved = json.loads(state.get[0]) if state.exists else {"q": None, "p": None}
         if state.hasTimedOut:
             state.remove()
             q, posts = saved["q"], saved["p"]
-            posts = None if posts is None else [dict(p, ts=pd.Timestamp(p["ts"], unit="us"))
-                                                for p in posts]
             yield pd.DataFrame({
-                "symbol": [symbol], "minute_ts": [minute_ts],
+                "symbol": [symbol], "minute_end": [minute_end],
                 "last_price": [None if q is None else q["last_price"]],
                 "day_high": [None if q is None else q["day_high"]],
                 "day_low": [None if q is None else q["day_low"]],
@@ -57,22 +56,21 @@ def _timeline_state(n: int):
         for pdf in batches:
             for rec in pdf.to_dict("records"):
                 if rec["kind"] == "q":
-                    cand = {"k": [int(pd.Timestamp(rec["quote_ts"]).value // 1000), int(rec["row_index"])]}
+                    cand = {"k": [int(rec["quote_ts"]), int(rec["row_index"])]}
                     for f in ("last_price", "day_high", "day_low"):
                         cand[f] = None if pd.isna(rec[f]) else float(rec[f])
                     if saved["q"] is None or cand["k"] > saved["q"]["k"]:
                         saved["q"] = cand
                 else:
-                    post_id = rec["post_id"]
                     posts = saved["p"] or []
                     posts.append({
-                        "post_id": None if pd.isna(post_id) else int(post_id),
-                        "ts": int(pd.Timestamp(rec["ts"]).value // 1000),
+                        "post_id": None if rec["post_id"] is None else int(rec["post_id"]),
+                        "ts": int(rec["ts"]),
                         "text": rec["text"], "support_count": int(rec["support_count"]),
                         "sentiment": rec["sentiment"], "polarity": float(rec["polarity"])})
                     saved["p"] = sorted(posts, key=order)[:n]
         state.update((json.dumps(saved),))
-        state.setTimeoutTimestamp(int(pd.Timestamp(minute_ts).value // 1_000_000) + 60_000)
+        state.setTimeoutTimestamp(int(minute_end))
         return
         yield
 
@@ -80,9 +78,8 @@ def _timeline_state(n: int):
 
 
 TIMELINE_STATE_OUTPUT = (
-    "symbol string, minute_ts timestamp, last_price double, day_high double, day_low double, "
-    "top_posts array<struct<post_id:bigint,ts:timestamp,text:string,support_count:bigint,"
-    "sentiment:string,polarity:double>>")
+    "symbol string, minute_end long, last_price double, day_high double, day_low double, "
+    f"top_posts {STATE_POSTS}")
 
 
 def timeline_stream(raw_quotes: DataFrame, records: DataFrame, symbols: DataFrame,
@@ -93,14 +90,12 @@ def timeline_stream(raw_quotes: DataFrame, records: DataFrame, symbols: DataFram
     quote_side = (curate_snapshots(raw_quotes).withColumn("window_end", minute_end)
                   .withWatermark("window_end", window_delay(lateness))
                   .select(F.lit("q").alias("kind"), "symbol",
-                          timeparts.minute_start("quote_ts").alias("minute_ts"), "window_end",
-                          "quote_ts", "row_index", "last_price", "day_high", "day_low"))
+                          F.unix_millis("window_end").alias("minute_end"), "window_end",
+                          F.unix_micros("quote_ts").alias("quote_ts"), "row_index", "last_price", "day_high", "day_low"))
     m = scored_mentions_stream(records, symbols, lexicon_entries, lateness, window_seconds=60)
-    post_side = m.select(F.lit("p").alias("kind"), "symbol",
-                         timeparts.minute_start("ts").alias("minute_ts"), "window_end",
-                         *DIGEST_FIELDS)
+    post_side = for_state(m).withColumn("kind", F.lit("p"))
     both = quote_side.unionByName(post_side, allowMissingColumns=True)
-    rows = both.groupBy("symbol", "minute_ts").applyInPandasWithState(
+    rows = both.groupBy("symbol", "minute_end").applyInPandasWithState(
         _timeline_state(n), TIMELINE_STATE_OUTPUT, "saved string", "append",
         GroupStateTimeout.EventTimeTimeout)
-    return finish_timeline(rows)
+    return finish_timeline(from_state(rows))
