@@ -7,7 +7,7 @@ A text that equals an earlier one goes whole.  Of the others:
 
 1. Every window has an anchor, the short byte string in it with the least hash.  Equal
    windows have equal anchors, and neighbouring windows mostly share theirs, so there is
-   about one anchor for every eighteen windows.  Anchors of a single document go first.
+   about one anchor for every sixteen windows.  Anchors of a single document go first.
 2. The stretch of text that one anchor's windows cover is compared as a whole.  It is
    known to be repeated if an earlier document has an equal stretch.
 3. Only different stretches around one anchor, as at the edges of a shared passage or
@@ -29,7 +29,7 @@ from tickertone.sources.tables import read_table
 
 WINDOW = 50
 # Bytes of an anchor.  Longer ones are rarer by chance but stand closer together.
-ANCHOR = 16
+ANCHOR = 20
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
