@@ -128,7 +128,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = texts.where("id is not null")  # the same in all joins, so that the texts are shuffled once
-    digests = named.select("id", F.sha2("text", 256).alias("digest"),
+    digests = named.select("id", F.unhex(F.sha2("text", 256)).alias("digest"),
                                                    F.octet_length("text").cast("long").alias("last"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("id"))
     copies = digests.join(firsts.withColumnRenamed("id", "original"), "digest").where(
