@@ -131,6 +131,12 @@ def test_calendar_roll_back_and_ranges(spark):
     assert sorted((r["id"], r["trade_date"].day) for r in days) == [(1, 25), (1, 29), (1, 30)]
 
 
+def test_roll_back_over_a_long_closure(spark):
+    closed = [(3, day) for day in range(4, 19)]
+    day = spark.range(1).select(calendar.roll_back(F.lit("2024-03-18").cast("date"), closed)).first()[0]
+    assert day == dt.date(2024, 3, 1)
+
+
 def test_eod_file_name(spark):
     df = spark.createDataFrame([(dt.date(2011, 11, 8),)], "d date")
     assert df.select(calendar.eod_file_name(F.col("d"))).first()[0] == "cm08NOV2011bhav.csv"

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickertone.plans import archive, market, posts, quotes
@@ -76,6 +77,29 @@ def test_decode_sets_aside_unreadable_and_incomplete(spark):
     assert reasons == {2: "incomplete payload", 3: "unreadable payload", 4: "null value"}
 
 
+@pytest.mark.parametrize("payload,reason", [
+    (b'{"text": 123, "favorite_count": 1, "retweet_count": 1}', "incomplete payload"),
+    (b'{"text": {"a": 1}, "favorite_count": 1, "retweet_count": 1}', "incomplete payload"),
+    (b'{"text": null, "favorite_count": 1, "retweet_count": 1}', "incomplete payload"),
+    (b'{"text": "caf\xe9", "favorite_count": 1, "retweet_count": 1}', "unreadable payload"),
+    (b'{"text": "x", "favorite_count": 1, "retweet_count": 1} more', "unreadable payload"),
+    (b'{"text": "x", "favorite_count": 1, "retweet_count": 1}, {}', "unreadable payload"),
+    (b'[{"text": "x", "favorite_count": 1, "retweet_count": 1}]', "unreadable payload"),
+    (b"", "unreadable payload"),
+])
+def test_decode_rejects_wrong_types_and_encodings(spark, payload, reason):
+    # Deliberately corrupted payloads, made up for the test.
+    records = _records(spark, [(0, payload)])
+    assert decode_posts(records).count() == 0
+    assert [r["reject_reason"] for r in rejected_records(records).collect()] == [reason]
+
+
+def test_decode_drops_a_language_that_is_no_string(spark):
+    payload = b' {"text": "\\u00e9 \xc3\xa9", "lang": 7, "favorite_count": 1, "retweet_count": 1} '
+    row = decode_posts(_records(spark, [(0, payload)])).first()
+    assert (row["text"], row["lang"]) == ("\u00e9 \u00e9", None)
+
+
 def test_published_records_decode_back(spark, sf0001):
     published = archive.publish_posts(spark, sf0001)
     source = archive.post_archive_load(spark, sf0001)
@@ -98,17 +122,40 @@ def test_board_json_round_trip(spark, sf0001):
         assert [parsed[k] for k in ("open", "high", "low", "last")] == [b["open"], b["high"], b["low"], b["last"]]
 
 
-def test_merge_keeps_newest_pull(spark, tmp_path):
-    from tickertone.sinks.tables import merge_latest
-    current = spark.createDataFrame([(1, 10, dt.datetime(2024, 1, 1, 4)), (2, 20, dt.datetime(2024, 1, 1, 4))],
-                                    "post_id long, favorite_count long, pulled_at timestamp")
-    updates = spark.createDataFrame([(1, 15, dt.datetime(2024, 1, 1, 5)), (2, 5, dt.datetime(2024, 1, 1, 3)),
-                                     (3, 1, dt.datetime(2024, 1, 1, 5))],
-                                    "post_id long, favorite_count long, pulled_at timestamp")
+def test_merge_keeps_newest_pull_and_adds_counts(spark, tmp_path):
+    from tickertone.sinks.tables import merge_pulls
+    columns = "post_id long, favorite_count long, pulled_at timestamp, first_pulled_at timestamp, n_pulls long"
+    at = [dt.datetime(2024, 1, 1, hour) for hour in range(8)]
+    current = spark.createDataFrame([(1, 10, at[4], at[2], 3), (2, 20, at[4], at[4], 1)], columns)
+    updates = spark.createDataFrame([(1, 15, at[5], at[5], 1), (2, 5, at[3], at[1], 2), (3, None, at[5], at[5], 1)], columns)
     path = str(tmp_path / "latest-v2")
-    merge_latest(current, updates, "post_id", ["pulled_at"], path)
-    got = sorted((r["post_id"], r["favorite_count"]) for r in spark.read.parquet(path).collect())
-    assert got == [(1, 15), (2, 20), (3, 1)]
+    merge_pulls(current, updates, path)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select(
+        "post_id", "favorite_count", "pulled_at", "first_pulled_at", "n_pulls").collect())
+    assert got == [(1, 15, at[5], at[2], 4), (2, 20, at[4], at[1], 3), (3, None, at[5], at[5], 1)]
+
+
+def test_saving_positions_again_leaves_no_stale_side(spark, tmp_path):
+    from tickertone.sinks.tables import write_positions
+    rows = spark.createDataFrame([(dt.date(2024, 1, 2), "long", "VAYU"), (dt.date(2024, 1, 2), "short", "M&K"),
+                                  (dt.date(2024, 1, 3), "short", "M&K")], "trade_date date, side string, symbol string")
+    write_positions(rows, rows, str(tmp_path), "noon")
+    rerun = rows.where("side = 'long'")
+    write_positions(rerun, rerun, str(tmp_path), "noon")
+    for name in ("positions", "marks"):
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert sorted((r["trade_date"].day, r["side"]) for r in stored.collect()) == [(2, "long"), (3, "short")]
+
+
+def test_an_unreadable_quote_store_is_not_overwritten(spark, sf0001, tmp_path):
+    from tickertone.sinks.tables import write_quotes
+    # A made-up store that holds no Parquet data.
+    store = tmp_path / "quotes"
+    store.mkdir()
+    (store / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        write_quotes(quotes.quote_landing_curate(spark, sf0001), str(store))
+    assert (store / "part-0.parquet").read_text() == "not a table"
 
 
 def test_posts_store_partitions_by_local_date(spark, sf0001, tmp_path):

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # 26 January, 1 May, 15 August, 2 October, 25 December.
 FIXED_HOLIDAYS = [(1, 26), (5, 1), (8, 15), (10, 2), (12, 25)]
 
-# How far back a roll to the previous trading day may need to look.
-MAX_ROLL_BACK_DAYS = 10
-
 
 def is_holiday(d: Column, holidays=FIXED_HOLIDAYS) -> Column:
     md = F.month(d) * 100 + F.dayofmonth(d)
@@ -43,8 +40,10 @@ def trading_days(ranges: DataFrame, start_col: str = "start", end_col: str = "en
 
 
 def roll_back(d: Column, holidays=FIXED_HOLIDAYS) -> Column:
-    """The latest trading day on or before ``d``."""
-    candidates = F.sequence(F.date_sub(d, MAX_ROLL_BACK_DAYS), d)
+    """The latest trading day on or before ``d``, however long a closure is."""
+    # Every week has five weekdays, so this many weeks hold more weekdays than there are holidays.
+    weeks = len(holidays) // 5 + 1
+    candidates = F.sequence(F.date_sub(d, 7 * weeks - 1), d)
     trading = F.filter(candidates, lambda x: is_trading_day(x, holidays))
     return F.element_at(trading, -1)
 

@@ -9,7 +9,7 @@ identified by (topic, partition, offset) and counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,10 @@ from tickertone.schemas import POST_PAYLOAD, TOPIC_RECORD
 POST_COLUMNS = ["partition", "offset", "ts", "post_id", "text", "lang",
                 "favorite_count", "retweet_count", "author_id"]
 
+# Text fields keep their JSON type, since a declared string would also take numbers and objects.
+TYPED_PAYLOAD = T.StructType([
+    T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in POST_PAYLOAD])
+
 REASON_NULL_VALUE = "null value"
 REASON_UNREADABLE = "unreadable payload"
 REASON_INCOMPLETE = "incomplete payload"
@@ -69,24 +73,35 @@ def read_post_json(spark: SparkSession, path: str, streaming: bool = False,
                     F.col("user.id").alias("author_id")))
 
 
+def _string_only(field: Column) -> Column:
+    """A JSON field's text, or null if it isn't a string."""
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse every record; adds ``reject_reason`` (null for good posts).
 
-    Columns: topic, partition, offset, ts, the post fields, reject_reason.
+    Columns: topic, partition, offset, ts, the post fields, reject_reason.  A payload is
+    one JSON object in valid UTF-8, with nothing after it.  A field of another type than
+    declared is null.
     """
-    p = F.from_json(F.col("value").cast("string"), POST_PAYLOAD)
+    value = F.col("value").cast("string")
+    # Read as the only element of an array, an object followed by anything else is an error.
+    p = F.from_json(F.when(F.is_valid_utf8(value), F.concat(F.lit("["), value, F.lit("]"))),
+                    T.ArrayType(TYPED_PAYLOAD))
     # The parsed payload leaves a generator, which later filters on its fields
     # cannot be pushed beneath; each payload is therefore parsed exactly once.
     parsed = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"),
         F.col("value").isNull().alias("_null_value"),
         F.explode(F.array(p)).alias("_p"))
-    payload = F.col("_p")
+    payload = F.when(F.size("_p") == 1, F.col("_p")[0])
+    text, lang = _string_only(payload["text"]), _string_only(payload["lang"])
     unreadable = payload.isNull() | (
         payload["id"].isNull() & payload["text"].isNull() & payload["lang"].isNull()
         & payload["favorite_count"].isNull() & payload["retweet_count"].isNull()
         & payload["user"].isNull())
-    incomplete = (payload["text"].isNull() | payload["favorite_count"].isNull()
+    incomplete = (text.isNull() | payload["favorite_count"].isNull()
                   | payload["retweet_count"].isNull())
     reason = (F.when(F.col("_null_value"), F.lit(REASON_NULL_VALUE))
               .when(unreadable, F.lit(REASON_UNREADABLE))
@@ -94,8 +109,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parsed.select(
         "topic", "partition", "offset", "ts",
         payload["id"].alias("post_id"),
-        payload["text"].alias("text"),
-        payload["lang"].alias("lang"),
+        text.alias("text"),
+        lang.alias("lang"),
         payload["favorite_count"].cast("long").alias("favorite_count"),
         payload["retweet_count"].cast("long").alias("retweet_count"),
         payload["user"]["id"].alias("author_id"),
