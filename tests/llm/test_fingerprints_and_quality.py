@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.cases import documents, passage, texts
@@ -40,6 +41,14 @@ def test_held_out_accuracy(spark, data_dir, monkeypatch):
     assert clean < 0.01 and caught > 0.8
 
 
+def test_words_that_often_stand_together_are_each_picked():
+    # Made-up features: 1 and 2 share most rejected documents, ten others are in one document each.
+    telling = [[1]] * 6 + [[1, 2]] * 30 + [[2]] * 4 + [[]] * 160
+    lists = [np.array([*own, *range(10 * i + 10, 10 * i + 20)]) for i, own in enumerate(telling)]
+    evidence = quality.choose_features(lists, np.arange(200) < 40)
+    assert evidence.features.tolist() == [1, 2]
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 1, 0)], [(6, None, None), (7, 0, None), (8, None, 0)]])
 def test_few_labels_keep_every_column(spark, labels):
     docs = documents(spark)

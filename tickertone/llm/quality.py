@@ -96,9 +96,11 @@ def _surprise(rejected: np.ndarray, accepted: np.ndarray, rate: float) -> np.nda
 def choose_features(lists: list[np.ndarray], rejected: np.ndarray) -> Evidence:
     """Pick the features that mark most rejected documents still unmarked, one by one.
 
-    So a word that only keeps company with a telling one is not picked.  A feature has to
-    be more surprising than the best of as many features without meaning.  With labels of
-    one kind alone there is nothing to tell apart, and no document has evidence.
+    So a word that adds no document to those of a telling one is not picked.  Over all
+    documents, marked or not, a feature has to be more surprising than the best of as many
+    features without meaning: words that often stand together are each known by all their
+    documents.  With labels of one kind alone there is nothing to tell apart, and no
+    document has evidence.
     """
     if not len(rejected) or rejected.all() or not rejected.any():
         return Evidence(np.zeros(0, np.uint64), np.zeros(0), 0.0, float(np.mean(rejected)) if len(rejected) else 0.0)
@@ -108,12 +110,13 @@ def choose_features(lists: list[np.ndarray], rejected: np.ndarray) -> Evidence:
     held = np.bincount(columns, minlength=len(names))
     accepted = np.bincount(columns[~rejected[docs]], minlength=len(names))
     weights = _log_odds(held - accepted, held, rate)
+    telling = _surprise(held - accepted, accepted, rate) > math.log(len(names))
     unmarked, picked = rejected.copy(), []
     usable = weights[columns] >= LEAST_WEIGHT
     docs, columns = docs[usable], columns[usable]
     while True:
         left = np.bincount(columns[unmarked[docs]], minlength=len(names))
-        worth = np.where(_surprise(left, accepted, rate) > math.log(len(names)), left * weights, 0.0)
+        worth = np.where(telling, left * weights, 0.0)
         best = int(np.argmax(worth))
         if worth[best] <= 0:
             break
