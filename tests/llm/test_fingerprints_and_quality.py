@@ -38,7 +38,8 @@ def test_held_out_accuracy(spark, data_dir, monkeypatch):
     wrong = F.avg((F.col("p_reject") > 0.5).cast("int"))
     clean = scored.where("quality = 1 and toxic = 0").select(wrong).first()[0]
     caught = scored.where("quality = 0 or toxic = 1").select(wrong).first()[0]
-    assert clean < 0.01 and caught > 0.8
+    toxic = scored.where("toxic = 1").select(wrong).first()[0]
+    assert clean < 0.01 and caught > 0.85 and toxic > 0.8
 
 
 def test_words_that_often_stand_together_are_each_picked():
