@@ -12,6 +12,8 @@ A text that equals an earlier one goes whole.  Of the others:
    known to be repeated if an earlier document has an equal stretch.
 3. Only different stretches around one anchor, as at the edges of a shared passage or
    beside an edit, are compared window by window, in the order of their documents.
+   An anchor in a line that many documents share has too many of them for one task's
+   memory; the windows of such a crowded anchor are dealt out by their hashes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ from tickertone.sources.tables import read_table
 WINDOW = 50
 # Bytes of an anchor.  Longer ones are rarer by chance but stand closer together.
 ANCHOR = 20
+# Bits of an anchor's hash by which anchors of a single document are found.  Fewer take less
+# room on disk; an anchor that is kept by chance is dropped once its stretches are compared.
+SIEVE = np.uint64((1 << 40) - 1)
+# Different stretches around one anchor are compared in a task's memory up to this many
+# bytes in all.  Each byte begins a window, which takes some 150 bytes there.
+CROWDED_BYTES = 512 << 10
 
 
 def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,13 +63,13 @@ def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, id) of every stretch."""
+    """(anchor, id) of every stretch, the anchor by its ``SIEVE`` bits."""
     for batch in batches:
         data, bounds = hashing.text_buffer(batch.column(1))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for start, end in hashing.row_slices(bounds):
             anchors, rows, _, _ = _stretches(data[bounds[start]:bounds[end]], bounds[start:end + 1] - bounds[start])
-            yield pa.RecordBatch.from_arrays([signed(anchors), pa.array(ids[start:end][rows])], ["anchor", "id"])
+            yield pa.RecordBatch.from_arrays([signed(anchors & SIEVE), pa.array(ids[start:end][rows])], ["anchor", "id"])
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +84,7 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             shared = np.zeros(len(anchors), bool)
             for row in range(end - start):
                 own = held[start + row].values.to_numpy().view(np.uint64)
-                shared[cuts[row]:cuts[row + 1]] = np.isin(anchors[cuts[row]:cuts[row + 1]], own)
+                shared[cuts[row]:cuts[row + 1]] = np.isin(anchors[cuts[row]:cuts[row + 1]] & SIEVE, own)
             anchors, rows, first, last = anchors[shared], rows[shared], first[shared], last[shared] + WINDOW
             raw = part.tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -119,6 +127,23 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, firsts, lasts)], ["id", "first", "last"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, window, id, first) of every window of the stretches, the window as a hash."""
+    for batch in batches:
+        data, bounds = hashing.text_buffer(batch.column(3))
+        anchors, ids, firsts = (batch.column(i).to_numpy() for i in range(3))
+        for start, end in hashing.row_slices(bounds):
+            part, cuts = data[bounds[start]:bounds[end]], bounds[start:end + 1] - bounds[start]
+            counts = np.diff(cuts) - WINDOW + 1
+            rows = np.repeat(np.arange(end - start), counts)
+            within = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+            at = cuts[rows] + within
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors[start:end][rows]), signed(hashing.exact_span_hashes(part, at, at + WINDOW)),
+                 pa.array(ids[start:end][rows]), pa.array(firsts[start:end][rows] + within)],
+                ["anchor", "window", "id", "first"])
+
+
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, text, spans): each text with the byte ranges that a smaller id holds too.
 
@@ -138,15 +163,23 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = (known.mapInArrow(_anchors, "anchor long, id long")
               .withColumns({"low": F.min("id").over(by_anchor), "high": F.max("id").over(by_anchor)})
               .where("low < high").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
-    found = (known.join(shared.hint("shuffle_hash"), "id").select("id", "text", "anchors")
-             .mapInArrow(_shared_stretches, "anchor long, stretch long, id long, first long, bytes binary")
-             .withColumns({"low": F.min("stretch").over(by_anchor), "high": F.max("stretch").over(by_anchor)})
-             .withColumn("earliest", F.min("id").over(Window.partitionBy("anchor", "stretch")))
-             .where("earliest < id or low < high")
-             .select("anchor", "id", "first", (F.col("first") + F.octet_length("bytes")).alias("last"),
-                     F.when(F.col("earliest") == F.col("id"), F.col("bytes")).alias("bytes"))
+    different = F.when(F.col("earliest") == F.col("id"), F.col("bytes"))
+    stretches = (known.join(shared.hint("shuffle_hash"), "id").select("id", "text", "anchors")
+                 .mapInArrow(_shared_stretches, "anchor long, stretch long, id long, first long, bytes binary")
+                 .withColumns({"low": F.min("stretch").over(by_anchor), "high": F.max("stretch").over(by_anchor)})
+                 .withColumn("earliest", F.min("id").over(Window.partitionBy("anchor", "stretch")))
+                 .withColumn("size", F.sum(F.octet_length(different)).over(by_anchor))
+                 .where("earliest < id or low < high")
+                 .select("anchor", "id", "first", (F.col("first") + F.octet_length("bytes")).alias("last"),
+                         different.alias("bytes"), ((F.col("low") < F.col("high")) & (F.col("size") > CROWDED_BYTES)).alias("crowded")))
+    found = (stretches.where("not crowded or bytes is null").drop("crowded")
              .sortWithinPartitions("anchor", "id", "first").mapInArrow(_repeated, "id long, first long, last long"))
-    spans = found.unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    windows = stretches.where("crowded and bytes is not null").select("anchor", "id", "first", "bytes").mapInArrow(
+        _windows, "anchor long, window long, id long, first long")
+    owners = windows.groupBy("anchor", "window").agg(F.min("id").alias("owner"))
+    crowded = windows.join(owners, ["anchor", "window"]).where("owner < id").select(
+        "id", "first", (F.col("first") + WINDOW).alias("last"))
+    spans = found.unionByName(crowded).unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     rows = named.join(spans.hint("shuffle_hash"), "id", "left")
     others = texts.where("id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return rows.unionByName(others).withColumnRenamed("id", id_col)
