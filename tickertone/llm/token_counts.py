@@ -48,6 +48,21 @@ def limit_table(histogram: DataFrame) -> DataFrame:
         (1 - F.col("docs_longer") / F.col("all_docs")).alias("share_fitting"))
 
 
+def at_limits(histogram: DataFrame, limits: DataFrame, limit_col: str = "limit") -> DataFrame:
+    """The answers of ``limit_table`` for any limits, whether a document has that length or not.
+
+    One row per different limit in ``limits``, which should be few; null limits are left out.
+    """
+    asked = limits.select(F.col(limit_col).cast("long").alias("limit")).where("limit is not null").distinct()
+    beyond = F.greatest(F.col("n_tokens") - F.col("limit"), F.lit(0))
+    return histogram.crossJoin(F.broadcast(asked)).groupBy("limit").agg(
+        F.sum(F.when(beyond > 0, F.col("n_docs")).otherwise(0)).alias("docs_longer"),
+        F.sum((F.col("n_tokens") - beyond) * F.col("n_docs")).alias("tokens_kept"),
+        F.sum(beyond * F.col("n_docs")).alias("tokens_cut"), F.sum("n_docs").alias("all_docs")).select(
+        F.col("limit").alias(limit_col), "docs_longer", "tokens_kept", "tokens_cut",
+        (1 - F.col("docs_longer") / F.col("all_docs")).alias("share_fitting"))
+
+
 def context_limits(spark: SparkSession, root: str) -> DataFrame:
     """The limit table of the ``documents`` table."""
     return limit_table(cut_lineage(length_histogram(read_table(spark, root, "documents"))))
