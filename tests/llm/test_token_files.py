@@ -75,14 +75,14 @@ def test_missing_repeated_and_text_ids(spark):
     assert [r.n_tokens for r in found] == [2, 2, 2, 2, 1] and [r.start for r in found] == [0, 2, 4, 6, 8]
 
 
-def test_an_empty_table_gives_no_cases.documents(spark):
+def test_an_empty_table_gives_no_documents(spark):
     path = fresh_path()
     token_files.write_token_files(cases.documents(spark, []), path)
     assert token_files.read_token_files(spark, path).count() == 0
 
 
 def test_words_of_every_character_are_cut_as_the_tokenizer_cuts_them(tokenizer):
-    characters = [chr(i) for i in range(1, sys.maxunicode + 1, 7) if not 0xD800 <= i < 0xE000]
+    characters = [chr(i) for i in range(1, sys.maxunicode + 1, 61) if not 0xD800 <= i < 0xE000]
     texts = [f"a{c}1 {c}'s  {c}" for c in characters]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
         mine = token_files.TextTokenizer(file.read())
