@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import sys
 import unicodedata
@@ -38,6 +37,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from tickertone.llm.bpe import Encoder
+from tickertone.llm.hashing import row_slices, text_buffer
 from tickertone.session import fresh_folder
 from tickertone.sources.tables import read_table
 
@@ -45,7 +45,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The id that ends every document.
 END_ID = 0
 # Plain bytes of ids after which a new file begins; a longer document has a file of its own.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
+# Plain bytes of ids that a reader hands on at a time.
+READ_BYTES = 4 << 20
+
+# Texts encoded at a time.
+ROWS_AT_ONCE = 500
 
 # Numbers that the seekable zstandard format fixes: the skippable frame's magic number, the
 # seek table's own, and the flag for checksums.
@@ -70,11 +75,13 @@ class PieceTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _unassigned() -> re.Pattern:
-    """Characters that this Python's Unicode tables don't know, but a tokenizer's may."""
-    known = [unicodedata.category(chr(point)) != "Cn" for point in range(sys.maxunicode + 1)]
-    borders = np.flatnonzero(np.diff(np.array([True, *known, True], np.int8)))
-    return re.compile("[" + "".join(f"\\U{first:08x}-\\U{last - 1:08x}" for first, last in borders.reshape(-1, 2).tolist()) + "]")
+def _unassigned() -> np.ndarray:
+    """Which characters this Python's Unicode tables don't know; a tokenizer's may be newer."""
+    return np.array([unicodedata.category(chr(point)) == "Cn" for point in range(sys.maxunicode + 1)])
+
+
+def _has_unassigned(text: bytes) -> bool:
+    return bool(_unassigned()[np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)].any())
 
 
 class TextTokenizer(Encoder):
@@ -89,10 +96,11 @@ class TextTokenizer(Encoder):
 
     def encode(self, column: pa.Array) -> pa.Array:
         found = super().encode(column)
-        texts = ((row, value.as_py() or "") for row, value in enumerate(column))
-        odd = {row: text for row, text in texts if not text.isascii() and _unassigned().search(text)}
+        data, bounds = text_buffer(column)
+        odd = {row: text for first, last in row_slices(bounds) if _has_unassigned(data[bounds[first]:bounds[last]].tobytes())
+               for row in range(first, last) if _has_unassigned(text := data[bounds[row]:bounds[row + 1]].tobytes())}
         if odd:
-            whole = dict(zip(odd, self.merger.encode([text.encode() for text in odd.values()])))
+            whole = dict(zip(odd, self.merger.encode(list(odd.values()))))
             found = pa.array([whole.get(row, ids) for row, ids in enumerate(found.to_pylist())], pa.list_(pa.int32()))
         return found
 
@@ -153,7 +161,7 @@ def _build_files(tokenizer, end_id: int, file_bytes: int):
         encoder, file = TextTokenizer(tokenizer.value), FileBuilder()
         # Partitions hold ascending ranges of ids, so this numbers files in that order.
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             found = encoder.encode(batch.column(1))
             ids, bounds = found.values.to_numpy().astype("<u4"), found.offsets.to_numpy()
             end = struct.pack("<I", end_id)
@@ -213,11 +221,13 @@ def _unpack(id_type: pa.DataType):
             for content, frames in zip(batch.column(0), batch.column(1)):
                 file = TokenFile(content.as_py())
                 head, before = file.head(), np.cumsum(file.tokens) - file.tokens
-                at = np.array(frames.as_py() or range(1, len(file.table)), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([head["file"]] * len(at), pa.int64()), pa.array([head["documents"][i - 1] for i in at], id_type),
-                     pa.array(before[at - 1]), pa.array(file.tokens[at - 1]), pa.array([file.frame(i) for i in at], pa.binary())],
-                    ["file", "id", "before", "n_tokens", "tokens"])
+                wanted = np.array(sorted(frames.as_py() or range(1, len(file.table))), np.int64)
+                parts = np.cumsum(4 * file.tokens[wanted - 1]) // READ_BYTES
+                for at in np.split(wanted, np.flatnonzero(np.diff(parts)) + 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([head["file"]] * len(at), pa.int64()), pa.array([head["documents"][i - 1] for i in at], id_type),
+                         pa.array(before[at - 1]), pa.array(file.tokens[at - 1]), pa.array([file.frame(i) for i in at], pa.binary())],
+                        ["file", "id", "before", "n_tokens", "tokens"])
     return run
 
 
