@@ -38,7 +38,8 @@ from tokenizers import Tokenizer
 
 from tickertone.llm.bpe import Encoder
 from tickertone.llm.hashing import row_slices, text_buffer
-from tickertone.session import fresh_folder
+from tickertone.operators.joins import bounded_broadcast
+from tickertone.session import cut_lineage, fresh_folder
 from tickertone.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -254,6 +255,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
         asked = files.join(frames, "path").select("content", "frames")
     shape = T.StructType([T.StructField("file", T.LongType()), id_field, T.StructField("before", T.LongType()),
                           T.StructField("n_tokens", T.LongType()), T.StructField("tokens", T.BinaryType())])
+    # A row for each file; joined by broadcast while they are few, so that ids needn't be shuffled.
+    starts = bounded_broadcast(cut_lineage(starts))
     return asked.mapInArrow(_unpack(arrow_type), shape).join(starts, "file").select(
         F.col("id").alias(id_col), (F.col("files_before") + F.col("before")).alias("start"), "n_tokens", "tokens")
 
