@@ -50,8 +50,9 @@ FILE_BYTES = 32 << 20
 # Plain bytes of ids that a reader hands on at a time.
 READ_BYTES = 4 << 20
 
-# Texts encoded at a time.
+# Texts, and different words of them, encoded at a time.
 ROWS_AT_ONCE = 500
+WORDS_AT_ONCE = 2000
 
 # Numbers that the seekable zstandard format fixes: the skippable frame's magic number, the
 # seek table's own, and the flag for checksums.
@@ -71,8 +72,10 @@ class PieceTokenizer:
         self.tokenizer.encode_special_tokens = True
 
     def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        words = [piece.decode() for piece in pieces]
-        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The tokenizer returns far more than ids for each word, so it gets few at a time.
+        return [found.ids for first in range(0, len(pieces), WORDS_AT_ONCE)
+                for found in self.tokenizer.encode_batch_fast(
+                    [piece.decode() for piece in pieces[first:first + WORDS_AT_ONCE]], add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
@@ -106,6 +109,12 @@ class TextTokenizer(Encoder):
         return found
 
 
+@lru_cache(maxsize=1)
+def _text_tokenizer(definition: str) -> TextTokenizer:
+    """One tokenizer for all tasks that a Python process runs, with the words it remembers."""
+    return TextTokenizer(definition)
+
+
 class FileBuilder:
     """Collects the frames of one file."""
 
@@ -159,7 +168,7 @@ class TokenFile:
 
 def _build_files(tokenizer, end_id: int, file_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file = TextTokenizer(tokenizer.value), FileBuilder()
+        encoder, file = _text_tokenizer(tokenizer.value), FileBuilder()
         # Partitions hold ascending ranges of ids, so this numbers files in that order.
         number = TaskContext.get().partitionId() << 32
         for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
