@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.functions.timeparts import LOCAL_OFFSET_SECONDS
+
 
 def read_day_month_year(c: Column) -> Column:
     """``dd-MMM-yyyy`` text, month name in any case, to a date; else null."""
-    pattern = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
+    pattern = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{4})$"
     normalized = F.concat(F.regexp_extract(c, pattern, 1), F.lit("-"),
                           F.initcap(F.lower(F.regexp_extract(c, pattern, 2))), F.lit("-"),
                           F.regexp_extract(c, pattern, 3))
-    return F.when(c.rlike(pattern), F.try_to_date(normalized, "d-MMM-yyyy"))
+    return F.when(c.rlike(pattern), F.try_to_date(normalized, "dd-MMM-yyyy"))
+
+
+# A date and a time of day, as quotes carry them.
+LOCAL_TIME_PATTERN = r"^([^ ]+) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+
+
+def read_local_time(c) -> Column:
+    """``dd-MMM-yyyy HH:mm:ss`` local exchange time as a UTC instant; else null."""
+    c = F.col(c) if isinstance(c, str) else c
+    day = F.unix_date(read_day_month_year(F.regexp_extract(c, LOCAL_TIME_PATTERN, 1))).cast("long")
+    hour, minute, second = (F.regexp_extract(c, LOCAL_TIME_PATTERN, i).try_cast("long") for i in (2, 3, 4))
+    return F.timestamp_seconds(day * 86400 + hour * 3600 + minute * 60 + second - LOCAL_OFFSET_SECONDS)
 
 
 def parse_post_time(c) -> F.Column:
@@ -24,11 +38,11 @@ def parse_post_time(c) -> F.Column:
 # Relative words and how many days before ``as_of`` they mean.
 RELATIVE_DAYS = {"today": 0, "yesterday": 1, "day before yesterday": 2}
 
-# Accepted layouts, tried in this order; years have four digits.
+# Accepted layouts, tried in this order; days and months have two digits, years four.
 DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "dd-MM-yyyy"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
 ]
 
 

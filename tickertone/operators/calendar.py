@@ -53,6 +53,19 @@ def eod_file_name(d: Column) -> Column:
     return F.concat(F.lit("cm"), F.upper(F.date_format(d, "ddMMMyyyy")), F.lit("bhav.csv"))
 
 
+def trading_calendar(loaded_dates: DataFrame, date_col: str = "trade_date", holidays=FIXED_HOLIDAYS) -> DataFrame:
+    """Every day from the first loaded one, rolled back to a trading day, to the last.
+
+    ``trading_day`` is the latest trading day on or before the date; days that are no
+    trading days have no ``file_name``.
+    """
+    day = F.col("calendar_date")
+    bounds = loaded_dates.agg(roll_back(F.min(date_col), holidays).alias("start"), F.max(date_col).alias("end"))
+    return (bounds.select(F.explode(days_between(F.col("start"), F.col("end"))).alias("calendar_date"))
+            .select("calendar_date", is_holiday(day, holidays).alias("is_holiday"), is_trading_day(day, holidays).alias("is_trading_day"),
+                    roll_back(day, holidays).alias("trading_day"), F.when(is_trading_day(day, holidays), eod_file_name(day)).alias("file_name")))
+
+
 def missing_days(loaded_dates: DataFrame, date_col: str = "trade_date",
                  holidays=FIXED_HOLIDAYS) -> DataFrame:
     """Trading days between the first and last loaded day that have no data."""

@@ -9,7 +9,6 @@ from tickertone.functions import sentiment, timeparts
 from tickertone.functions.text import hashtags
 from tickertone.operators import digest, graph
 from tickertone.operators import quotes as quote_ops
-from tickertone.operators.joins import semi_join
 from tickertone.operators.mentions import mentioning_posts, tag_mentions
 from tickertone.operators.timeline import timeline
 from tickertone.operators.topk import rank_within
@@ -19,8 +18,8 @@ from tickertone.session import cut_lineage
 
 
 def symbol_sentiment_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Per tracked symbol and local hour: mention volume, sentiment mix and the
-    hour's price roll-up, keeping hours present on either side."""
+    """Per symbol and local hour: mention volume, sentiment mix and the hour's price
+    roll-up, keeping hours present on either side and symbols that nobody tracks."""
     m = scored_mentions(spark, root).withColumns({
         "trade_date": timeparts.local_date("ts"), "hour": timeparts.local_hour("ts")})
     counts = m.groupBy("symbol", "trade_date", "hour").agg(
@@ -29,8 +28,7 @@ def symbol_sentiment_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sentiment") == "Negative").alias("n_negative"),
         F.count_if(F.col("sentiment") == "Neutral").alias("n_neutral"),
         sentiment.exact_mean("polarity").alias("mean_polarity"))
-    rollup = semi_join(quote_ops.hourly_rollup(curated_quotes(spark, root)),
-                       symbols(spark, root), "symbol")
+    rollup = quote_ops.hourly_rollup(curated_quotes(spark, root))
     joined = counts.join(rollup, ["symbol", "trade_date", "hour"], "full_outer")
     return joined.select(
         "symbol", "trade_date", "hour",

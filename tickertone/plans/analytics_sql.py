@@ -44,7 +44,7 @@ counts AS (
 rollup AS (
   SELECT symbol, trade_date, hour, max(day_high) AS high, min(day_low) AS low,
     sum(last_price::DECIMAL(30, 8))::DOUBLE / count(last_price) AS avg_price
-  FROM quotes WHERE symbol IN (SELECT symbol FROM symbols) GROUP BY ALL
+  FROM quotes GROUP BY ALL
 )
 SELECT coalesce(c.symbol, r.symbol) AS symbol, coalesce(c.trade_date, r.trade_date) AS trade_date,
   coalesce(c.hour, r.hour) AS hour, coalesce(n_mentions, 0) AS n_mentions,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickertone.plans import analytics_sql, archive_sql, market_sql, posts_sql, quotes_sql
+from tickertone.plans import analytics_sql, archive_sql, market_sql, posts_sql, quotes_sql, series_sql
 
 # Job name -> DuckDB statement over the raw tables, for jobs whose result
 # can be stated exactly in SQL.
@@ -66,6 +66,10 @@ ORACLE_SQL = {
     "quote_lookup": quotes_sql.QUOTE_LOOKUP_SQL,
     "quote_history_append": quotes_sql.HISTORY_APPEND_SQL,
     "digest_lookup": posts_sql.DIGEST_LOOKUP_SQL,
+    "trading_calendar": market_sql.TRADING_CALENDAR_SQL,
+    "post_price_impact": series_sql.PRICE_IMPACT_SQL,
+    "quote_minute_series": series_sql.MINUTE_SERIES_SQL,
+    "return_correlations": series_sql.CORRELATIONS_SQL,
     "post_archive_load": archive_sql.ARCHIVE_POSTS_SQL,
     "archive_post_latest": archive_sql.LATEST_PULLS_SQL,
 }
@@ -73,8 +77,8 @@ ORACLE_SQL = {
 
 def jobs():
     """Job name -> function of (spark, root)."""
-    from tickertone.plans import analytics, archive, market, posts, quotes
-    modules = [posts, analytics, quotes, market, archive]
+    from tickertone.plans import analytics, archive, market, posts, quotes, series
+    modules = [posts, analytics, quotes, market, archive, series]
     found = {}
     for module in modules:
         for name in getattr(module, "JOB_NAMES", []):

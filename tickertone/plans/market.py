@@ -30,6 +30,11 @@ def missing_eod_days(spark: SparkSession, root: str) -> DataFrame:
     return calendar.missing_days(_eod(spark, root).select("trade_date"))
 
 
+def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Holidays, trading days and file names over the range of loaded days."""
+    return calendar.trading_calendar(_eod(spark, root).select("trade_date"))
+
+
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Daily change and percentage change against the previous close."""
     return _changes(spark, root)
@@ -193,6 +198,7 @@ JOB_NAMES = [
     "feed_rejects",
     "eod_archive_load",
     "missing_eod_days",
+    "trading_calendar",
     "price_changes",
     "new_year_highs",
     "new_year_lows",

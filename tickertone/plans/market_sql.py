@@ -6,8 +6,8 @@ MONTHS = "'JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC'"
 
 
 def day_month_year_sql(c: str) -> str:
-    """``d-MMM-yyyy`` text, month name in any case, to a date; else null."""
-    pat = r"'^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$'"
+    """``dd-MMM-yyyy`` text, month name in any case, to a date; else null."""
+    pat = r"'^([0-9]{2})-([A-Za-z]{3})-([0-9]{4})$'"
     mon = f"upper(regexp_extract({c}, {pat}, 2))"
     month_no = f"CASE WHEN (instr({MONTHS}, {mon}) - 1) % 3 = 0 THEN (instr({MONTHS}, {mon}) + 2) // 3 END"
     return (f"CASE WHEN regexp_matches({c}, {pat}) AND instr({MONTHS}, {mon}) > 0 THEN "
@@ -79,6 +79,18 @@ SELECT month, CAST(rank AS INTEGER) AS rank, symbol, traded_value FROM (
         FROM eq WHERE traded_value IS NOT NULL GROUP BY ALL))
 WHERE rank <= 10"""
 
+TRADING_CALENDAR_SQL = "WITH " + EOD_CTE + r""",
+bounds AS (SELECT min(trade_date) AS a, max(trade_date) AS b FROM eod),
+every AS (
+  SELECT d::DATE AS d, strftime(d, '%m%d') IN ('0126', '0501', '0815', '1002', '1225') AS is_holiday
+  FROM (SELECT unnest(generate_series(a - INTERVAL 14 DAY, b::TIMESTAMP, INTERVAL 1 DAY)) AS d FROM bounds)
+),
+flagged AS (SELECT *, isodow(d) < 6 AND NOT is_holiday AS open FROM every),
+rolled AS (SELECT *, max(CASE WHEN open THEN d END) OVER (ORDER BY d) AS trading_day FROM flagged)
+SELECT d AS calendar_date, is_holiday, open AS is_trading_day, trading_day,
+  CASE WHEN open THEN 'cm' || upper(strftime(d, '%d%b%Y')) || 'bhav.csv' END AS file_name
+FROM rolled WHERE d >= (SELECT r.trading_day FROM rolled r JOIN bounds ON r.d = a)"""
+
 MISSING_DAYS_SQL = "WITH " + EOD_CTE + r""",
 days AS (
   SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS d FROM eod
@@ -273,12 +285,12 @@ SELECT symbol, date_of_listing,
     WHEN 'yesterday' THEN DATE '2024-03-30'
     WHEN 'day before yesterday' THEN DATE '2024-03-29'
     ELSE coalesce(
-      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
            THEN try_strptime(trim(date_of_listing), '%Y-%m-%d')::DATE END,
       """ + day_month_year_sql("trim(date_of_listing)") + r""",
-      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$')
+      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
            THEN try_strptime(trim(date_of_listing), '%d-%m-%Y')::DATE END,
-      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+      CASE WHEN regexp_matches(trim(date_of_listing), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
            THEN try_strptime(trim(date_of_listing), '%d/%m/%Y')::DATE END)
   END AS listing_date
 FROM securities"""

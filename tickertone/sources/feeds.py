@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import timeparts
 from tickertone.functions.dates import read_day_month_year
+from tickertone.functions.jsondocs import with_object
 from tickertone.functions.numbers import parse_number, parse_whole_number
 from tickertone.schemas import (BREADTH_FIELDS, INDEX_FIELDS, MOVER_FIELDS,
                                 QUOTE_PAGE_FIELDS, WATCH_FIELDS, feed_schema)
@@ -49,8 +50,8 @@ def read_landed_feeds(spark, path: str) -> DataFrame:
 
 def _records(feeds: DataFrame, names, fields, extra_cols=()) -> DataFrame:
     """One row per ``data`` element of the named feeds' parsable bodies."""
-    parsed = (feeds.where(F.col("feed").isin(*names))
-              .select(*extra_cols, *FEED_KEYS, F.from_json("body", feed_schema(fields)).alias("_b")))
+    parsed = with_object(feeds.where(F.col("feed").isin(*names)).select(*extra_cols, *FEED_KEYS, "body"),
+                         "body", feed_schema(fields), "_b")
     return (parsed.where(F.col("_b.data").isNotNull())
             .select(*extra_cols, *FEED_KEYS, F.explode("_b.data").alias("_r")))
 
@@ -58,9 +59,8 @@ def _records(feeds: DataFrame, names, fields, extra_cols=()) -> DataFrame:
 def unreadable_feeds(feeds: DataFrame) -> DataFrame:
     """Fetches whose JSON body does not parse to an object with ``data``."""
     json_feeds = feeds.where(F.col("feed") != F.lit("quote_page"))
-    parsed = F.from_json("body", "data array<string>")
-    return (json_feeds.where(F.try_parse_json("body").isNull() | parsed["data"].isNull())
-            .select("feed", "source_path", "fetched_at"))
+    parsed = with_object(json_feeds.select("feed", *FEED_KEYS, "body"), "body", "struct<data: array<string>>", "_b")
+    return parsed.where(F.col("_b.data").isNull()).select("feed", "source_path", "fetched_at")
 
 
 def watch_board(feeds: DataFrame) -> DataFrame:
@@ -119,10 +119,7 @@ def extract_quote_pages(feeds: DataFrame) -> DataFrame:
     """The first ``data`` record of each quote page's hidden JSON element."""
     pages = feeds.where(F.col("feed") == F.lit("quote_page"))
     payload = F.regexp_extract("body", RESPONSE_DIV_PATTERN, 1)
-    parsed = pages.select(
-        "source_path", "fetched_at",
-        F.when(F.col("body").rlike(RESPONSE_DIV_PATTERN),
-               F.from_json(payload, feed_schema(QUOTE_PAGE_FIELDS))).alias("_b"))
+    parsed = with_object(pages.select("source_path", "fetched_at", "body"), payload, feed_schema(QUOTE_PAGE_FIELDS), "_b")
     first = F.get(F.col("_b.data"), 0)
     return (parsed.where(first.isNotNull())
             .select("source_path", "fetched_at",

@@ -8,13 +8,13 @@ path, anchored at its end so digits elsewhere in the path are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions import timeparts
 from tickertone.functions.numbers import parse_number
 from tickertone.functions.text import unescape_amp
-from tickertone.schemas import QUOTE_COLUMNS, QUOTE_SNAPSHOT
+from tickertone.schemas import QUOTE_SNAPSHOT
 
 # yyyy_MM_dd folder and stock_data_H_M.csv file name at the end of the path.
 PATH_TIME_PATTERN = r"([0-9]{4})_([0-9]{2})_([0-9]{2})/stock_data_([0-9]{1,2})_([0-9]{1,2})\.csv$"
@@ -59,11 +59,12 @@ def path_time(file_path) -> dict:
     }
 
 
-def curate_snapshots(raw: DataFrame) -> DataFrame:
+def curate_snapshots(raw: DataFrame, *more: Column) -> DataFrame:
     """Typed quotes: one row per landed row, repeats kept, nulls kept.
 
     ``quote_ts`` is the path's local minute as a UTC instant.  Prices use the
     comma-group number rule; ``-``, blanks and malformed text become null.
+    ``more`` adds columns made from the landed ones.
     """
     t = path_time("file_path")
     return raw.select(
@@ -79,7 +80,7 @@ def curate_snapshots(raw: DataFrame) -> DataFrame:
         parse_number("dayHigh").alias("day_high"),
         parse_number("dayLow").alias("day_low"),
         parse_number("closePrice").alias("close_price"),
-    ).select(*QUOTE_COLUMNS)
+        *more)
 
 
 def read_quotes(spark: SparkSession, path: str, trade_date: str | None = None,
