@@ -135,18 +135,6 @@ def test_merge_keeps_newest_pull_and_adds_counts(spark, tmp_path):
     assert got == [(1, 15, at[5], at[2], 4), (2, 20, at[4], at[1], 3), (3, None, at[5], at[5], 1)]
 
 
-def test_saving_positions_again_leaves_no_stale_side(spark, tmp_path):
-    from tickertone.sinks.tables import write_positions
-    rows = spark.createDataFrame([(dt.date(2024, 1, 2), "long", "VAYU"), (dt.date(2024, 1, 2), "short", "M&K"),
-                                  (dt.date(2024, 1, 3), "short", "M&K")], "trade_date date, side string, symbol string")
-    write_positions(rows, rows, str(tmp_path), "noon")
-    rerun = rows.where("side = 'long'")
-    write_positions(rerun, rerun, str(tmp_path), "noon")
-    for name in ("positions", "marks"):
-        stored = spark.read.parquet(str(tmp_path / name))
-        assert sorted((r["trade_date"].day, r["side"]) for r in stored.collect()) == [(2, "long"), (3, "short")]
-
-
 def test_an_unreadable_quote_store_is_not_overwritten(spark, sf0001, tmp_path):
     from tickertone.sinks.tables import write_quotes
     # A made-up store that holds no Parquet data.

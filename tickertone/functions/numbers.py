@@ -29,6 +29,25 @@ def parse_number(c) -> Column:
                   F.replace(c, F.lit(","), F.lit("")).try_cast("double"))
 
 
+def correlation(x, y) -> Column:
+    """Pearson correlation within a group, from -1 to 1; null where either never varies."""
+    spread = F.stddev_pop(x) * F.stddev_pop(y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(x, y), spread))))
+
+
+def plain_number(c) -> Column:
+    """A double as digits without an exponent, which ``parse_number`` reads back exactly."""
+    text = _col(c).cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, power = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
+    whole, rest = F.rpad(digits, power + 1, F.lit("0")), F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power >= 0, large).when(power < 0, small).otherwise(text)
+
+
 def parse_decimal(c, precision: int = 38, scale: int = 6) -> Column:
     """Text to an exact decimal under the same rule."""
     c = _col(c).cast("string")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions import sentiment, timeparts
+from tickertone.functions.numbers import correlation
 from tickertone.functions.text import hashtags
 from tickertone.operators import digest, graph
 from tickertone.operators import quotes as quote_ops
@@ -55,11 +56,9 @@ def sentiment_return_correlation(spark: SparkSession, root: str) -> DataFrame:
              .join(nxt, ["symbol", "minute_ts"])
              .where(F.col("p") != 0)
              .withColumn("ret", F.col("q") / F.col("p") - 1))
-    stats = pairs.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.corr("x", "ret").alias("_corr"),
-        F.var_pop("x").alias("_vx"), F.var_pop("ret").alias("_vr"))
-    ok = (F.col("n_pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vr") > 0)
-    return stats.select("symbol", "n_pairs", F.when(ok, F.col("_corr")).alias("correlation"))
+    n_pairs = F.count(F.lit(1))
+    return pairs.groupBy("symbol").agg(
+        n_pairs.alias("n_pairs"), F.when(n_pairs >= 3, correlation("x", "ret")).alias("correlation"))
 
 
 SPIKE_MIN_MENTIONS = 5

@@ -66,6 +66,7 @@ ORACLE_SQL = {
     "quote_lookup": quotes_sql.QUOTE_LOOKUP_SQL,
     "quote_history_append": quotes_sql.HISTORY_APPEND_SQL,
     "digest_lookup": posts_sql.DIGEST_LOOKUP_SQL,
+    "position_marks_intraday": market_sql.INTRADAY_MARKS_SQL,
     "trading_calendar": market_sql.TRADING_CALENDAR_SQL,
     "post_price_impact": series_sql.PRICE_IMPACT_SQL,
     "quote_minute_series": series_sql.MINUTE_SERIES_SQL,
@@ -77,8 +78,8 @@ ORACLE_SQL = {
 
 def jobs():
     """Job name -> function of (spark, root)."""
-    from tickertone.plans import analytics, archive, market, posts, quotes, series
-    modules = [posts, analytics, quotes, market, archive, series]
+    from tickertone.plans import analytics, archive, market, posts, quotes, series, trading
+    modules = [posts, analytics, quotes, market, archive, series, trading]
     found = {}
     for module in modules:
         for name in getattr(module, "JOB_NAMES", []):

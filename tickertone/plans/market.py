@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickertone.functions.dates import read_listing_date
 from tickertone.operators import calendar, market, screens
 from tickertone.operators.joins import bounded_broadcast
+from tickertone.session import fresh_folder
+from tickertone.sinks.tables import write_feed_records, write_quarantine
 from tickertone.sources import dims, eod, feeds
 from tickertone.sources.tables import read_table
 
@@ -87,6 +89,19 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return feeds.unreadable_feeds(_feeds(spark, root))
 
 
+def exchange_feed_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every field of every JSON feed, whatever its layout, stored by feed and local date.
+
+    The records go to ``out``, or to a new folder under the shared checkpoint folder;
+    bodies that do not parse are set aside beside them.
+    """
+    out = out or fresh_folder(spark, "feed-records")
+    records = feeds.feed_records(_feeds(spark, root))
+    write_feed_records(records, f"{out}/records")
+    write_quarantine(feed_rejects(spark, root), f"{out}/quarantine", "market_feeds")
+    return spark.read.schema(records.schema).parquet(f"{out}/records").select(*records.columns)
+
+
 def movers_feed_load(spark: SparkSession, root: str) -> DataFrame:
     return feeds.movers(_feeds(spark, root))
 
@@ -188,14 +203,10 @@ def net_pnl(spark: SparkSession, root: str) -> DataFrame:
     return screens.net_pnl(mark_positions(spark, root))
 
 
-def ohl_screen_pnl(spark: SparkSession, root: str) -> DataFrame:
-    """The whole paper-trading day: screen, mark and net P&L."""
-    return net_pnl(spark, root)
-
-
 # Jobs this module offers, by name.
 JOB_NAMES = [
     "feed_rejects",
+    "exchange_feed_records",
     "eod_archive_load",
     "missing_eod_days",
     "trading_calendar",
@@ -223,5 +234,4 @@ JOB_NAMES = [
     "screen_counts",
     "mark_positions",
     "net_pnl",
-    "ohl_screen_pnl",
 ]

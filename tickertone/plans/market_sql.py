@@ -246,6 +246,20 @@ SCREEN_COUNTS_SQL = "WITH " + SCREEN_CTE + "\nSELECT trade_date, side, count(*)
 
 MARKS_SQL = "WITH " + SCREEN_CTE + "\nSELECT * FROM marks"
 
+INTRADAY_MARKS_SQL = "WITH " + SCREEN_CTE + r""",
+later_boards AS (
+  SELECT s.*, d.source_path, d.fetched_at AS marked_at, d."last" AS board_last, d.low AS board_low, d.high AS board_high
+  FROM screen s JOIN dated d ON d.symbol = s.symbol AND d.trade_date = s.trade_date AND d.fetched_at > s.fetched_at
+),
+so_far AS (
+  SELECT *, coalesce(CASE WHEN side = 'long' THEN min(board_low) OVER w < low ELSE max(board_high) OVER w > high END, false) AS stopped
+  FROM later_boards WINDOW w AS (PARTITION BY trade_date, side, symbol ORDER BY marked_at RANGE UNBOUNDED PRECEDING)
+)
+SELECT trade_date, side, symbol, source_path, marked_at, board_last, stopped,
+  CASE WHEN side = 'long' THEN (CASE WHEN stopped THEN low ELSE board_last END) - "last"
+       ELSE "last" - (CASE WHEN stopped THEN high ELSE board_last END) END * qty AS pnl
+FROM so_far"""
+
 NET_PNL_SQL = "WITH " + SCREEN_CTE + r"""
 SELECT trade_date, side, coalesce(sum(pnl), 0.0) AS net_pnl, count(*) AS n_positions,
   count(*) FILTER (WHERE stopped) AS n_stopped

@@ -9,15 +9,15 @@ listed by ``unreadable_feeds`` with their path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions import timeparts
 from tickertone.functions.dates import read_day_month_year
 from tickertone.functions.jsondocs import with_object
-from tickertone.functions.numbers import parse_number, parse_whole_number
+from tickertone.functions.numbers import parse_number, parse_whole_number, plain_number
 from tickertone.schemas import (BREADTH_FIELDS, INDEX_FIELDS, MOVER_FIELDS,
-                                QUOTE_PAGE_FIELDS, WATCH_FIELDS, feed_schema)
+                                QUOTE_PAGE_FIELDS, QUOTE_SNAPSHOT_FIELDS, WATCH_FIELDS, feed_schema)
 
 FEED_KEYS = ["source_path", "fetched_at"]
 
@@ -132,6 +132,58 @@ def extract_quote_pages(feeds: DataFrame) -> DataFrame:
                     parse_number(first["previousClose"]).alias("previous_close")))
 
 
+# How Spark writes JSON numbers that are very large or small.
+POWER_PATTERN = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
+
+
+def feed_records(feeds: DataFrame) -> DataFrame:
+    """Every field of every ``data`` object of any JSON feed, without a declared layout.
+
+    One row a field: ``position`` of the object, ``field``, and its ``number`` or ``text``.
+    Text that reads as a number is one; ``-`` and null are neither.  Nested values and
+    true or false are their JSON text.  Of a name given twice in an object, the last counts.
+    """
+    bodies = with_object(feeds.select("feed", *FEED_KEYS, "body"), "body", "struct<data: array<string>>", "_b")
+    entries = F.map_entries(F.from_json("item", "map<string,string>"))
+    objects = (bodies.where(F.col("_b.data").isNotNull())
+               .select("feed", *FEED_KEYS, F.posexplode("_b.data").alias("position", "item"))
+               .select("*", F.explode(F.array(entries)).alias("held")))
+    repeated = lambda name, at: F.array_contains(F.slice("held.key", at + 2, F.size("held")), name)
+    fields = objects.select("feed", *FEED_KEYS, "position", "item",
+                            F.explode(F.filter("held", lambda entry, at: ~repeated(entry["key"], at))).alias("f"))
+    value = F.col("f.value")
+    # A text may look like such a number by chance; only then is the value's JSON type looked up.
+    kind = F.schema_of_variant(F.try_element_at(F.from_json("item", "map<string,variant>"), F.col("f.key")))
+    power = F.when(value.rlike(POWER_PATTERN), F.when(F.coalesce(kind != "STRING", F.lit(True)), value.try_cast("double")))
+    return (fields.withColumn("number", F.coalesce(parse_number(value), power))
+            .select("feed", *FEED_KEYS, "position", F.col("f.key").alias("field"),
+                    F.when(F.col("number").isNull(), _dash_null(value)).alias("text"), "number"))
+
+
+def landing_rows(quotes: DataFrame) -> DataFrame:
+    """Page quotes as rows of the minute files that quote jobs read.
+
+    ``file_name`` is the local minute of the fetch; ``row_index`` numbers a file's quotes by
+    fetch time and source path, from 0.
+    """
+    day = F.date_format(timeparts.local_date("fetched_at"), "yyyy_MM_dd")
+    name = F.concat(day, F.lit("/stock_data_"), timeparts.local_hour("fetched_at"), F.lit("_"),
+                    timeparts.local_minute("fetched_at"), F.lit(".csv"))
+    order = Window.partitionBy("file_name").orderBy("fetched_at", "source_path")
+    return quotes.withColumn("file_name", name).select(
+        "file_name", (F.row_number().over(order) - 1).cast("long").alias("row_index"), "symbol", "company_name",
+        "last_price", "open", "day_high", "day_low", "previous_close")
+
+
+def landed_columns(rows: DataFrame) -> DataFrame:
+    """``landing_rows`` under the column names of landed files, all text, plus ``file_name``."""
+    given = {"symbol": F.col("symbol"), "companyName": F.col("company_name"), "lastPrice": plain_number("last_price"),
+             "open": plain_number("open"), "dayHigh": plain_number("day_high"), "dayLow": plain_number("day_low"),
+             "previousClose": plain_number("previous_close")}
+    return rows.select("row_index", *[given.get(name, F.lit(None).cast("string")).alias(name)
+                                                       for name in QUOTE_SNAPSHOT_FIELDS], "file_name")
+
+
 def to_json_records(df: DataFrame, fields) -> Column:
     """A JSON object of ``fields`` with nulls written as JSON null."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

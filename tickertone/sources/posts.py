@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertone.functions.dates import parse_post_time
+from tickertone.functions.jsondocs import with_object
 from tickertone.schemas import POST_PAYLOAD, TOPIC_RECORD
 
 POST_COLUMNS = ["partition", "offset", "ts", "post_id", "text", "lang",
@@ -117,6 +118,13 @@ def parse_records(records: DataFrame) -> DataFrame:
         reason.alias("reject_reason"))
 
 
+def creation_times(records: DataFrame) -> DataFrame:
+    """Each record's ``created_at`` as its payload spells it; null if it isn't text."""
+    payloads = with_object(records.select("partition", "offset", F.col("value").cast("string").alias("value")),
+                           "value", "struct<created_at: variant>", "_p")
+    return payloads.groupBy("partition", "offset").agg(F.max(_string_only(F.col("_p.created_at"))).alias("created_at"))
+
+
 REASONS = [REASON_NULL_VALUE, REASON_UNREADABLE, REASON_INCOMPLETE]
 
 

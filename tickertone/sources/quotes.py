@@ -28,7 +28,8 @@ def read_landed_csv(spark: SparkSession, path: str, streaming: bool = False,
     from the file metadata.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = (reader.schema(QUOTE_SNAPSHOT).option("header", "true").option("escape", '"')
+    # Only a field without anything is null; an empty one in quotation marks stays empty text.
+    reader = (reader.schema(QUOTE_SNAPSHOT).option("header", "true").option("escape", '"').option("nullValue", "\0")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
