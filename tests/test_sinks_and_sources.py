@@ -42,6 +42,21 @@ def test_compaction_keeps_rows_and_other_hours(spark, sf0001, tmp_path):
     assert len([p for p in hour_dir.iterdir() if p.name.endswith(".parquet")]) == 1
 
 
+def test_a_large_hour_is_compacted_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).select(F.lit("2024-01-02").cast("date").alias("trade_date"), F.when(F.col("id") < 1000, 9).otherwise(10).alias("hour"),
+                                       F.sha2(F.col("id").cast("string"), 256).alias("symbol"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2m")
+    try:
+        compact_quotes(rows.repartition(8), str(tmp_path / "compact"))
+    finally:
+        spark.conf.set(setting, before)
+    files = {hour: len(list((tmp_path / "compact" / "trade_date=2024-01-02" / f"hour={hour}").glob("*.parquet"))) for hour in (9, 10)}
+    assert files[9] == 1 and files[10] > 3
+    assert spark.read.parquet(str(tmp_path / "compact")).count() == 400_000
+
+
 def test_eod_reload_of_a_day_replaces_only_that_day(spark, sf0001, tmp_path):
     path = str(tmp_path / "eod")
     eod = eod_source.load_eod(read_table(spark, sf0001, "eod_rows"))

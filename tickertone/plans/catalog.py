@@ -78,8 +78,8 @@ ORACLE_SQL = {
 
 def jobs():
     """Job name -> function of (spark, root)."""
-    from tickertone.plans import analytics, archive, market, posts, quotes, series, trading
-    modules = [posts, analytics, quotes, market, archive, series, trading]
+    from tickertone.plans import analytics, archive, direction, market, posts, quotes, series, trading
+    modules = [posts, analytics, quotes, market, archive, series, trading, direction]
     found = {}
     for module in modules:
         for name in getattr(module, "JOB_NAMES", []):
