@@ -55,3 +55,11 @@ def test_few_labels_keep_every_column(spark, labels):
     docs = documents(spark)
     kept = quality.accepted(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     assert kept.columns == docs.columns and kept.count() <= len(texts())
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["path", "host", "host_n", "path_p", "rejected", "labelled", "id", "evidence", "_x"]
+    docs = documents(spark).withColumns({name: F.lit("own") for name in names})
+    labels = spark.createDataFrame([(6, 1, 0), (7, 0, 0), (17, 1, 0)], "doc_id long, quality int, toxic int")
+    kept = quality.accepted(docs, labels)
+    assert kept.columns == docs.columns and all(r.path == r.host_n == "own" for r in kept.collect())

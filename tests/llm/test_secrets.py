@@ -1,5 +1,8 @@
 """Secret scans; every credential here is made up for the tests."""
 
+import re
+import time
+
 from tests.llm.cases import documents
 from tickertone.llm import secrets
 
@@ -35,3 +38,16 @@ def test_masked_text_keeps_rows_and_columns(spark):
     assert masked.columns == docs.columns
     got = {r.doc_id: r.text for r in masked.collect()}
     assert len(got) == len(ROWS) and got[0] == "id <access> x" and got[5] is None and got[3] == ROWS[3]
+
+
+def test_web_tokens_are_found_in_one_pass():
+    pattern, group, least = secrets.RULES["keys-1"]["jwt"]
+    search = secrets._searcher(pattern, group, least)
+    body = "abcDEF-123_" * 2
+    texts = [f"x {head}eyJ{body}.eyJ{body}.{body} y" for head in ("", "glued_", "eyJ", "a.", "eyJ.")] + ["eyJ.eyJa.b", f"eyJ{body}.x.eyJ{body}.eyJ{body}.{body}"]
+    plain = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+    for text in texts:
+        assert list(search(text)) == [m.span() for m in plain.finditer(text) if m.end() - m.start() >= least]
+    start = time.process_time()
+    assert not list(search("eyJ" * 350_000))
+    assert time.process_time() - start < 1

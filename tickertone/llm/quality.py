@@ -139,8 +139,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         F.col(id_col).alias("labelled"),
         (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("rejected"))
     sample = usable.orderBy(F.xxhash64("labelled"), "labelled").limit(FITTED_DOCUMENTS)
-    table = docs.join(F.broadcast(sample), F.col(id_col) == F.col("labelled")).select(
-        "rejected", F.arrow_udf(_feature_lists, "array<long>")(text_col).alias("features")).toArrow()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    table = texts.join(F.broadcast(sample), F.col("id") == F.col("labelled")).select(
+        "rejected", F.arrow_udf(_feature_lists, "array<long>")("text").alias("features")).toArrow()
     lists = [x.values.to_numpy() for x in table.column("features")]
     return choose_features(lists, table.column("rejected").to_numpy(zero_copy_only=False).astype(bool))
 
@@ -165,6 +166,14 @@ def own_evidence(evidence: Evidence, text: Column | str) -> Column:
     return F.arrow_udf(total_weights, "double")(text)
 
 
+def free_prefix(columns: list[str]) -> str:
+    """A prefix that no column name begins with."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in columns):
+        prefix += "_"
+    return prefix
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -185,12 +194,16 @@ def score(docs: DataFrame, evidence: Evidence, text_col: str = "text", host_col:
     hosts = paths.groupBy(F.col("host").alias("_host")).agg(F.sum("path_n").alias("host_n"), F.sum("path_p").alias("host_p"))
     sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("host", "_host")
     names = {name: f"{prefix}{name}" for name in ("evidence", "site_rate", "p_reject")}
+    # The documents may have columns of any name, so those joined to them get names of their own.
+    own_name = free_prefix([*docs.columns, *names.values()])
+    sites = sites.select(*[F.col(name).alias(f"{own_name}{name}") for name in sites.columns])
+    site_value = lambda name: F.col(f"{own_name}{name}")
     scored = docs.withColumn(names["evidence"], own_evidence(evidence, text_col))
     own_p = _probability(F.col(names["evidence"]) + prior)
-    host_rate = (F.col("host_p") - own_p + PRIOR_DOCUMENTS * rate) / (F.col("host_n") - 1 + PRIOR_DOCUMENTS)
-    path_rate = (F.col("path_p") - own_p + PRIOR_DOCUMENTS * host_rate) / (F.col("path_n") - 1 + PRIOR_DOCUMENTS)
+    host_rate = (site_value("host_p") - own_p + PRIOR_DOCUMENTS * rate) / (site_value("host_n") - 1 + PRIOR_DOCUMENTS)
+    path_rate = (site_value("path_p") - own_p + PRIOR_DOCUMENTS * host_rate) / (site_value("path_n") - 1 + PRIOR_DOCUMENTS)
     site = F.struct(*path_cols)
-    joined = scored.join(bounded_broadcast(sites), site == F.col("path"), "left")
+    joined = scored.join(bounded_broadcast(sites), site == site_value("path"), "left")
     return joined.withColumn(names["site_rate"], F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), path_rate))).withColumn(
         names["p_reject"], _probability(F.col(names["evidence"]) + F.log(F.col(names["site_rate"]) / (1 - F.col(names["site_rate"]))))
     ).select(*docs.columns, *names.values())
@@ -198,9 +211,7 @@ def score(docs: DataFrame, evidence: Evidence, text_col: str = "text", host_col:
 
 def accepted(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that the classifier keeps, in the same columns."""
-    prefix = "_"
-    while any(name.startswith(prefix) for name in docs.columns):
-        prefix += "_"
+    prefix = free_prefix(docs.columns)
     scored = score(docs, fit(docs, labels, text_col=text_col), text_col, prefix=prefix)
     return scored.where(F.col(f"{prefix}p_reject") <= REJECT_ABOVE).select(*docs.columns)
 

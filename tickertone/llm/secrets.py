@@ -24,9 +24,10 @@ _SPAN_ARROW = pa.struct([("start", pa.int32()), ("place", pa.int32()), ("kind",
 FOUND = f"array<struct<rule_version: string, spans: array<{SPAN}>>>"
 _FOUND_ARROW = pa.list_(pa.struct([("rule_version", pa.string()), ("spans", pa.list_(_SPAN_ARROW))]))
 
-# Rule versions, each with its kinds: pattern, group whose length counts, least length.
+# Rule versions, each with its kinds: pattern, group whose length counts, least length.  A
+# group named "span" is what a match finds, if it isn't the whole match.
 # A match that is too short is dropped, and the search goes on behind it.
-RULES: dict[str, dict[str, tuple[str, int, int]]] = {
+RULES: dict[str, dict[str, tuple[str, int | str, int]]] = {
     "basic-1": {
         "assign": (r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -34,21 +35,24 @@ RULES: dict[str, dict[str, tuple[str, int, int]]] = {
     },
     "keys-1": {
         "pem": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 60),
-        "jwt": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+        # The first run is entered at its start alone, so one of many "eyJ" is read once.
+        "jwt": (r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+(?P<span>eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)",
+                "span", 40),
     },
 }
 KIND_ORDER = [kind for kinds in RULES.values() for kind in kinds]
 BASIC_KINDS = list(RULES["basic-1"])
 
 
-def _searcher(pattern: str, group: int, least: int):
+def _searcher(pattern: str, group: int | str, least: int):
     """A function that yields the (start, end) of each match of at least ``least``."""
     if pattern.startswith("[") and pattern.endswith("]+"):
         # A run of one class: shorter runs can't hold a longer match, so skip them at once.
         search = re.compile(f"{pattern[:-1]}{{{least},}}")
         return lambda text: (match.span() for match in search.finditer(text))
     search = re.compile(pattern)
-    return lambda text: (match.span() for match in search.finditer(text)
+    found = search.groupindex.get("span", 0)
+    return lambda text: (match.span(found) for match in search.finditer(text)
                          if match.end(group) - match.start(group) >= least)
 
 
