@@ -6,12 +6,12 @@ Each job is a function of ``(spark, root)`` that reads the raw tables under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions import timeparts
 from tickertone.functions.text import clean_text
-from tickertone.operators import digest
+from tickertone.operators import digest, lateness
 from tickertone.operators.mentions import tag_mentions as tag
 from tickertone.operators.topk import rank_within
 from tickertone.plans.common import decoded_posts, lexicon, symbols
@@ -165,34 +165,11 @@ def popular_posts_hourly(spark: SparkSession, root: str, n: int = POPULAR_POSTS)
                          "partition", "offset", "post_id", "support_count")
 
 
-# Records are grouped into blocks of this many offsets so that the running
-# maximum over a topic partition is computed by many tasks, not one.
-OFFSET_BLOCK = 1_000_000
-LATE_AFTER_SECONDS = 60
-
-
-def late_post_report(spark: SparkSession, root: str, block: int = OFFSET_BLOCK) -> DataFrame:
+def late_post_report(spark: SparkSession, root: str, block: int = lateness.OFFSET_BLOCK) -> DataFrame:
     """Records stamped more than a minute before a record earlier in their partition."""
-    recs = (read_table(spark, root, "post_records")
-            .select("topic", "partition", "offset", "timestamp")
-            .dropDuplicates(["topic", "partition", "offset"])
-            .withColumn("_block", F.floor(F.col("offset") / block)))
-    part = ["topic", "partition"]
-    blocks = recs.groupBy(*part, "_block").agg(F.max("timestamp").alias("_bmax"))
-    carry_w = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(*part, "_block", F.max("_bmax").over(carry_w).alias("_carry"))
-    inner_w = (Window.partitionBy(*part, "_block").orderBy("offset")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    with_prior = (recs.join(carry, [*part, "_block"])
-                  .withColumn("_within", F.max("timestamp").over(inner_w))
-                  .withColumn("prior_max_ts", F.greatest("_carry", "_within")))
-    lag = (F.unix_micros("prior_max_ts") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
-    return (with_prior.where(F.col("prior_max_ts").isNotNull())
-            .withColumn("lag_seconds", lag)
-            .where(F.col("lag_seconds") > LATE_AFTER_SECONDS)
-            .select("partition", "offset", F.col("timestamp").alias("ts"),
-                    timeparts.minute_start("timestamp").alias("minute_ts"),
-                    "prior_max_ts", "lag_seconds"))
+    records = (read_table(spark, root, "post_records").select("topic", "partition", "offset", "timestamp")
+               .dropDuplicates(["topic", "partition", "offset"]))
+    return lateness.late_records(lateness.with_prior_max(records, block))
 
 
 # Jobs this module offers, by name.
