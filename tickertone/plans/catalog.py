@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickertone.plans import analytics_sql, archive_sql, market_sql, posts_sql, quotes_sql, series_sql
+from tickertone.plans import analytics_sql, archive_sql, insights_sql, market_sql, posts_sql, quotes_sql, series_sql
 
 # Job name -> DuckDB statement over the raw tables, for jobs whose result
 # can be stated exactly in SQL.
@@ -71,6 +71,9 @@ ORACLE_SQL = {
     "post_price_impact": series_sql.PRICE_IMPACT_SQL,
     "quote_minute_series": series_sql.MINUTE_SERIES_SQL,
     "return_correlations": series_sql.CORRELATIONS_SQL,
+    "company_daily_brief": insights_sql.DAILY_BRIEF_SQL,
+    "sentiment_backtest": insights_sql.BACKTEST_SQL,
+    "quote_eod_reconciliation": insights_sql.RECONCILIATION_SQL,
     "post_archive_load": archive_sql.ARCHIVE_POSTS_SQL,
     "archive_post_latest": archive_sql.LATEST_PULLS_SQL,
 }
@@ -78,8 +81,8 @@ ORACLE_SQL = {
 
 def jobs():
     """Job name -> function of (spark, root)."""
-    from tickertone.plans import analytics, archive, direction, market, posts, quotes, series, trading
-    modules = [posts, analytics, quotes, market, archive, series, trading, direction]
+    from tickertone.plans import analytics, archive, direction, insights, market, posts, quotes, series, trading
+    modules = [posts, analytics, quotes, market, archive, series, trading, direction, insights]
     found = {}
     for module in modules:
         for name in getattr(module, "JOB_NAMES", []):

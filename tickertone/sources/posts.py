@@ -23,6 +23,9 @@ POST_COLUMNS = ["partition", "offset", "ts", "post_id", "text", "lang",
 # Text fields keep their JSON type, since a declared string would also take numbers and objects.
 TYPED_PAYLOAD = T.StructType([
     T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in POST_PAYLOAD])
+# The same with the name of the author's account, for jobs about accounts.
+NAMED_PAYLOAD = T.StructType([f for f in TYPED_PAYLOAD if f.name != "user"] + [T.StructField("user", T.StructType(
+    [*POST_PAYLOAD["user"].dataType, T.StructField("screen_name", T.VariantType())]))])
 
 REASON_NULL_VALUE = "null value"
 REASON_UNREADABLE = "unreadable payload"
@@ -79,17 +82,17 @@ def _string_only(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, author_names: bool = False) -> DataFrame:
     """Parse every record; adds ``reject_reason`` (null for good posts).
 
     Columns: topic, partition, offset, ts, the post fields, reject_reason.  A payload is
     one JSON object in valid UTF-8, with nothing after it.  A field of another type than
-    declared is null.
+    declared is null.  ``author_names`` adds author_name, the account's name in the payload.
     """
     value = F.col("value").cast("string")
     # Read as the only element of an array, an object followed by anything else is an error.
     p = F.from_json(F.when(F.is_valid_utf8(value), F.concat(F.lit("["), value, F.lit("]"))),
-                    T.ArrayType(TYPED_PAYLOAD))
+                    T.ArrayType(NAMED_PAYLOAD if author_names else TYPED_PAYLOAD))
     # The parsed payload leaves a generator, which later filters on its fields
     # cannot be pushed beneath; each payload is therefore parsed exactly once.
     parsed = records.select(
@@ -115,6 +118,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         payload["favorite_count"].cast("long").alias("favorite_count"),
         payload["retweet_count"].cast("long").alias("retweet_count"),
         payload["user"]["id"].alias("author_id"),
+        *([_string_only(payload["user"]["screen_name"]).alias("author_name")] if author_names else []),
         reason.alias("reject_reason"))
 
 
@@ -145,10 +149,10 @@ def unique_records(df: DataFrame) -> DataFrame:
     return grouped.withColumn("reject_reason", F.when(F.col("_code") > 0, reason)).drop("_code")
 
 
-def decode_posts(records: DataFrame) -> DataFrame:
+def decode_posts(records: DataFrame, author_names: bool = False) -> DataFrame:
     """Typed posts: one row per distinct record whose payload is complete."""
-    parsed = unique_records(parse_records(records))
-    return parsed.where(F.col("reject_reason").isNull()).select(*POST_COLUMNS)
+    parsed = unique_records(parse_records(records, author_names))
+    return parsed.where(F.col("reject_reason").isNull()).select(*POST_COLUMNS, *(["author_name"] if author_names else []))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
