@@ -81,3 +81,22 @@ def test_results_do_not_depend_on_session_zone(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_local == in_utc
+
+
+def test_lookups_read_one_minute_and_one_date(spark, sf001):
+    from tickertone.plans import posts, quotes
+    latest = posts.digest_lookup(spark, sf001).first()
+    asked = posts.digest_lookup(spark, sf001, "VAYU", str(latest.trade_date), latest.hour, latest.minute)
+    assert asked.collect() == [latest]
+    assert "GreaterThanOrEqual(timestamp," in scan_of(asked)
+    assert posts.digest_lookup(spark, sf001, "no such symbol").count() == 0
+    quote = quotes.quote_lookup(spark, sf001, "ARKIN").first()
+    asked = quotes.quote_lookup(spark, sf001, "ARKIN", str(quote.trade_date), quote.hour, quote.minute)
+    assert asked.collect() == [quote]
+    assert f"StringContains(file_path,{quote.trade_date:%Y_%m_%d})" in scan_of(asked)
+    assert quotes.quote_lookup(spark, sf001, "no such symbol").count() == 0
+
+
+def scan_of(df):
+    """The plan with its pushed filters in full."""
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))

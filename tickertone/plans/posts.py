@@ -14,7 +14,7 @@ from tickertone.functions.text import clean_text
 from tickertone.operators import digest, lateness
 from tickertone.operators.mentions import tag_mentions as tag
 from tickertone.operators.topk import rank_within
-from tickertone.plans.common import decoded_posts, lexicon, symbols
+from tickertone.plans.common import decoded_posts, lexicon, post_records, symbols
 from tickertone.sources import dims, posts as post_source
 from tickertone.sources.tables import read_table
 
@@ -105,14 +105,18 @@ def session_posts(spark: SparkSession, root: str) -> DataFrame:
 def digest_lookup(spark: SparkSession, root: str, symbol: str = "VAYU",
                   trade_date: str | None = None, hour: int | None = None,
                   minute: int | None = None) -> DataFrame:
-    """The stored digest of one symbol and local minute (default: its latest)."""
-    digests = post_digest_backfill(spark, root).where(F.col("symbol") == F.lit(symbol))
+    """The digest of one symbol and local minute (default: its latest).
+
+    Only that minute's records are scored; finding the latest takes a pass over the texts.
+    """
+    records, wanted = post_records(spark, root), symbols(spark, root).where(F.col("symbol") == F.lit(symbol))
     if trade_date is not None and hour is not None and minute is not None:
-        return digests.where((F.col("trade_date") == F.lit(trade_date).cast("date"))
-                             & (F.col("hour") == hour) & (F.col("minute") == minute))
-    latest = digests.agg(F.max("minute_ts").alias("minute_ts"))
-    return digests.join(F.broadcast(latest), "minute_ts", "left_semi").select(
-        "symbol", "minute_ts", "trade_date", "hour", "minute", "top_posts")
+        start = timeparts.local_wall_to_utc(F.lit(trade_date).cast("date"), F.lit(hour), F.lit(minute))
+    else:
+        latest = tag(decoded_posts(spark, root), wanted).agg(F.max(F.unix_seconds("ts"))).first()[0]
+        start = timeparts.minute_start(F.timestamp_seconds(F.lit(latest).cast("long")))
+    of_minute = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + F.expr("INTERVAL 1 MINUTE")))
+    return digest.minute_digests(digest.scored_mentions(post_source.decode_posts(of_minute), wanted, lexicon(spark, root)))
 
 
 # Business words pulled beside the tracked symbols.
