@@ -1,5 +1,7 @@
 """Shards are complete and stable; preference pairs share one prompt."""
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 from tests.llm.cases import documents
 from tickertone.llm import preferences, sharding
@@ -37,3 +39,24 @@ def test_common_turns_become_the_prompt(spark):
                         (1, "rejected", 4), (2, "prompt", 0), (3, "chosen", 0)}
     assert got[1, "chosen", 3] == ("<|assistant|>\nYes<|end|>\n", True)
     assert not got[1, "prompt", 1][1] and not got[1, "rejected", 4][1]
+
+
+def test_rows_without_an_id_spread_over_many_buckets(spark):
+    # Made up for the test: most rows have no id, so one shard holds nearly everything.
+    rows = [(None, f"text {i}") for i in range(2000)] + [(7, "a"), (7, "b"), (8, None), (8, None)]
+    records = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = sharding.shuffle_into_shards(records, F.lit(100), bucket_bytes=10_000)
+    found = placed.collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(rows)
+    slots = defaultdict(list)
+    for r in found:
+        slots[r.shard].append(r.slot)
+    assert all(sorted(held) == list(range(len(held))) for held in slots.values())
+    assert len({r.shard for r in found if r.doc_id is None}) == 1
+    # Small partitions are merged by default, which would hide how rows are dealt out.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = sharding.shuffle_into_shards(records, F.lit(100), bucket_bytes=10_000).groupBy(F.spark_partition_id()).count()
+        assert parts.agg(F.max("count")).first()[0] < 1000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
