@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tickertone.operators import backtest, briefs, influence, reconcile
+from tickertone.operators import backtest, briefs, influence, polarity, reconcile
 from tickertone.streaming.alerts import moves
 
 UTC = dt.timezone.utc
@@ -94,3 +94,18 @@ def test_a_move_of_exactly_one_percent_raises_an_alert():
     rest, last = moves(prices[3:], middle)
     assert first + [(place + 3, before, price) for place, before, price in rest] == raised and last == base
     assert [place for place, _, _ in moves([p * 10 for p in (100.0, 101.0, 99.99)], None)[0]] == [1, 2]
+
+
+def test_modifiers_and_negators_change_the_next_word(spark):
+    model = spark.createDataFrame([("good", 0.7, None), ("bad", -0.6, None), ("very", 0.2, 1.3), ("fine", 0.9, None)],
+                                  "word string, polarity double, intensity double")
+    cases = {"Good": 0.7, "very good": 0.91, "very fine": 1.0, "not bad": 0.3, "very": 0.2, "very odd": 0.2, "good and bad": 0.05, "odd": 0.0, "": 0.0, None: 0.0}
+    posts = spark.createDataFrame([(0, i, text) for i, text in enumerate(cases)], "partition int, offset long, clean_text string")
+    found = polarity.model_polarity(posts, model).orderBy("offset").collect()
+    assert [r.polarity for r in found] == pytest.approx(list(cases.values()))
+
+
+def test_every_post_has_a_model_polarity(spark, sf0001):
+    from tickertone.plans import insights, posts
+    found = insights.post_polarity_model(spark, sf0001)
+    assert found.count() == posts.post_decode(spark, sf0001).count() and found.where("polarity <> 0").count() > 0

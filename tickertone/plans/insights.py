@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators import backtest, briefs, digest, influence, reconcile
+from tickertone.operators import backtest, briefs, digest, influence, polarity, reconcile
 from tickertone.operators.mentions import mentioning_posts, tag_mentions
 from tickertone.plans import market, posts
 from tickertone.plans.common import curated_quotes, decoded_posts, lexicon, post_records, symbols
 from tickertone.sources import eod
 from tickertone.sources.posts import decode_posts
+from tickertone.sources.tables import read_table
 
 
 def company_daily_brief(spark: SparkSession, root: str) -> DataFrame:
@@ -35,10 +36,16 @@ def author_influence(spark: SparkSession, root: str) -> DataFrame:
     return influence.influence(influence.reposts(mentioning_posts(named, symbols(spark, root))))
 
 
+def post_polarity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every post's polarity by the trained word model instead of the lexicon."""
+    return polarity.model_polarity(posts.clean_post_text(spark, root), read_table(spark, root, "polarity_model"))
+
+
 # Jobs this module offers, by name.
 JOB_NAMES = [
     "company_daily_brief",
     "sentiment_backtest",
     "quote_eod_reconciliation",
     "author_influence",
+    "post_polarity_model",
 ]
