@@ -48,3 +48,13 @@ def test_late_rows_and_restart(spark, tmp_path):
     _land(spark, f"{landing}/b", [((0, 30), 9), ((1, 20), 8), ((10, 0), 0)], 4)
     _run(spark, landing, out, ckpt)
     assert _emitted(spark, out) == {0: [2, 1], 1: [8, 3], 2: [4]}
+
+
+def test_minute_that_closes_with_the_micro_batch_that_brings_it_is_emitted(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # The second file's posts are behind the first one's watermark, which drops rows a micro-batch later.
+    _land(spark, f"{landing}/a", [((0, 10), 1), ((10, 0), 2)], 0)
+    _land(spark, f"{landing}/b", [((5, 0), 3), ((5, 30), 4)], 2)
+    _land(spark, f"{landing}/c", [((20, 0), 5)], 4)
+    _run(spark, landing, out, ckpt)
+    assert _emitted(spark, out) == {0: [1], 5: [4, 3], 10: [2]}

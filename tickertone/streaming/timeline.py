@@ -1,10 +1,10 @@
 """The company timeline as a stream, settled a fixed lag behind real time.
 
-Quote snapshots and scored mentions are put into one stream keyed by
-(symbol, minute) and handled by one stateful operator: its state keeps the
-snapshot with the greatest (quote_ts, row_index) and the best ten posts of
-the minute, so it stays bounded however busy a symbol is.  A minute that has
-only quotes or only posts still forms a group, which gives the full-outer
+Quote snapshots and scored mentions are put into one stream keyed by symbol
+and day and handled by one stateful operator: for each open minute its state
+keeps the snapshot with the greatest (quote_ts, row_index) and the best ten
+posts, so it stays bounded however busy a symbol is.  A minute that has only
+quotes or only posts is kept and emitted too, which gives the full-outer
 semantics without a stream-stream join, and every (symbol, minute) is
 appended once when the watermark (the slower side minus the lag) passes it.
 """
@@ -19,62 +19,27 @@ from tickertone.functions import timeparts
 from tickertone.operators.digest import TOP_POSTS
 from tickertone.operators.timeline import finish_timeline
 from tickertone.sources.quotes import curate_snapshots
-from tickertone.streaming.posts import (STATE_POSTS, for_state, from_state,
+from tickertone.streaming.posts import (STATE_POSTS, add_posts, by_day, follow_minutes, for_state, from_state,
                                         scored_mentions_stream, window_delay)
 
 TIMELINE_LATENESS = "5 minutes"
+PRICES = ["last_price", "day_high", "day_low"]
 
 
-def _timeline_state(n: int):
-    """Group-state function for one (symbol, minute) of the timeline.
+def _add_rows(minutes: dict, pdf, n: int) -> None:
+    """Add a batch to the open ``minutes``: each keeps its latest snapshot and its best ``n`` posts."""
+    is_quote = pdf["kind"] == "q"
+    quotes = pdf[is_quote]
+    for minute_end, quote_ts, row_index, *prices in zip(*(quotes[c].tolist() for c in ["minute_end", "quote_ts", "row_index", *PRICES])):
+        minute = minutes.setdefault(str(minute_end), {})
+        at = [int(quote_ts), int(row_index)]
+        if "quote" not in minute or at > minute["quote"]["at"]:
+            minute["quote"] = {"at": at, **{c: None if price is None or price != price else price for c, price in zip(PRICES, prices)}}
+    add_posts(minutes, pdf[~is_quote], n)
 
-    The state holds the snapshot with the greatest (quote_ts, row_index) and
-    the best ``n`` posts seen so far, so it stays bounded for a hot symbol.
-    It is emitted once when the watermark passes the end of the minute.
-    """
-    import json
 
-    import pandas as pd
-
-    def order(p):
-        return (-p["polarity"], p["ts"], p["post_id"] is None, p["post_id"] or 0, p["text"],
-                p["support_count"])
-
-    def run(key, batches, state):
-        symbol, minute_end = key
-        saved = json.loads(state.get[0]) if state.exists else {"q": None, "p": None}
-        if state.hasTimedOut:
-            state.remove()
-            q, posts = saved["q"], saved["p"]
-            yield pd.DataFrame({
-                "symbol": [symbol], "minute_end": [minute_end],
-                "last_price": [None if q is None else q["last_price"]],
-                "day_high": [None if q is None else q["day_high"]],
-                "day_low": [None if q is None else q["day_low"]],
-                "top_posts": [posts]})
-            return
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                if rec["kind"] == "q":
-                    cand = {"k": [int(rec["quote_ts"]), int(rec["row_index"])]}
-                    for f in ("last_price", "day_high", "day_low"):
-                        cand[f] = None if pd.isna(rec[f]) else float(rec[f])
-                    if saved["q"] is None or cand["k"] > saved["q"]["k"]:
-                        saved["q"] = cand
-                else:
-                    posts = saved["p"] or []
-                    posts.append({
-                        "post_id": None if rec["post_id"] is None else int(rec["post_id"]),
-                        "ts": int(rec["ts"]),
-                        "text": rec["text"], "support_count": int(rec["support_count"]),
-                        "sentiment": rec["sentiment"], "polarity": float(rec["polarity"])})
-                    saved["p"] = sorted(posts, key=order)[:n]
-        state.update((json.dumps(saved),))
-        state.setTimeoutTimestamp(int(minute_end))
-        return
-        yield
-
-    return run
+def _finish_rows(closed: list[dict]) -> dict:
+    return {**{c: [m.get("quote", {}).get(c) for m in closed] for c in PRICES}, "top_posts": [m.get("posts") for m in closed]}
 
 
 TIMELINE_STATE_OUTPUT = (
@@ -95,7 +60,7 @@ def timeline_stream(raw_quotes: DataFrame, records: DataFrame, symbols: DataFram
     m = scored_mentions_stream(records, symbols, lexicon_entries, lateness, window_seconds=60)
     post_side = for_state(m).withColumn("kind", F.lit("p"))
     both = quote_side.unionByName(post_side, allowMissingColumns=True)
-    rows = both.groupBy("symbol", "minute_end").applyInPandasWithState(
-        _timeline_state(n), TIMELINE_STATE_OUTPUT, "saved string", "append",
-        GroupStateTimeout.EventTimeTimeout)
+    rows = by_day(both).applyInPandasWithState(
+        follow_minutes(lambda minutes, pdf: _add_rows(minutes, pdf, n), _finish_rows),
+        TIMELINE_STATE_OUTPUT, "minutes string", "append", GroupStateTimeout.EventTimeTimeout)
     return finish_timeline(from_state(rows))
