@@ -100,3 +100,12 @@ def test_lookups_read_one_minute_and_one_date(spark, sf001):
 def scan_of(df):
     """The plan with its pushed filters in full."""
     return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_pulls_are_joined_to_their_posts_without_a_broadcast(spark, sf0001):
+    from tickertone.plans.common import decoded_posts
+    from tickertone.plans.posts import popular_posts_hourly
+    from tickertone.sources.archive import pull_documents
+    popular = popular_posts_hourly(spark, sf0001).localCheckpoint()
+    posts = decoded_posts(spark, sf0001).withColumn("created_at", F.lit("")).localCheckpoint()
+    assert "Broadcast" not in pull_documents(popular.limit(5), posts)._jdf.queryExecution().executedPlan().toString()
