@@ -60,3 +60,13 @@ def test_rows_without_an_id_spread_over_many_buckets(spark):
         assert parts.agg(F.max("count")).first()[0] < 1000
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_whole_documents_lie_in_the_shard_files(spark, tmp_path, monkeypatch):
+    docs = documents(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(sharding, "fresh_folder", lambda spark, purpose: str(tmp_path / "shards"))
+    placed = {(r.doc_id, r.shard, r.slot) for r in sharding.document_shards(spark, str(tmp_path)).collect()}
+    held = spark.read.parquet(str(tmp_path / "shards"))
+    assert {(r.doc_id, r.shard, r.slot) for r in held.collect()} == placed
+    assert {(r.doc_id, r.text) for r in held.collect()} == {(r.doc_id, r.text) for r in docs.collect()}

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickertone.session import fresh_folder
 from tickertone.sources.tables import read_table
 
 SHARDS = 8
@@ -66,10 +68,15 @@ def write_shards(records: DataFrame, size: Column, path: str, **options) -> None
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard and slot of every document, and the shard that it would have with one more."""
-    text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(docs, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+    """Shuffle all documents into shard files, and describe each document as its file holds it.
+
+    The files lie in a new folder under the shared checkpoint folder.
+    """
+    docs = read_table(spark, root, "documents")
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+    path = fresh_folder(spark, "document-shards")
+    write_shards(docs, size, path)
+    held = spark.read.schema(T.StructType([*docs.schema, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])).parquet(path)
+    return held.select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
