@@ -102,6 +102,17 @@ def scan_of(df):
     return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
+def test_whole_words_are_tested_after_the_cheap_match(spark):
+    from tickertone.operators.mentions import tag_mentions
+    posts = spark.createDataFrame([("buy M&M, not M&MX",), ("ace_x",), ("Ace!",), ("place",), (None,)], "text string")
+    symbols = spark.createDataFrame([("M&M",), ("ACE",)], "symbol string")
+    tagged = tag_mentions(posts, symbols, whole_word=True)
+    assert {tuple(r) for r in tagged.collect()} == {("buy M&M, not M&MX", "M&M"), ("Ace!", "ACE")}
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Join Inner" in line).lower()
+    assert condition.index("contains(") < condition.index("regexp_like" if "regexp_like" in condition else "rlike")
+
+
 def test_pulls_are_joined_to_their_posts_without_a_broadcast(spark, sf0001):
     from tickertone.plans.common import decoded_posts
     from tickertone.plans.posts import popular_posts_hourly
