@@ -120,3 +120,9 @@ def test_pulls_are_joined_to_their_posts_without_a_broadcast(spark, sf0001):
     popular = popular_posts_hourly(spark, sf0001).localCheckpoint()
     posts = decoded_posts(spark, sf0001).withColumn("created_at", F.lit("")).localCheckpoint()
     assert "Broadcast" not in pull_documents(popular.limit(5), posts)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_influence_is_put_together_without_a_broadcast(spark):
+    from tickertone.operators.influence import influence
+    links = spark.createDataFrame([("a", "b"), ("b", "c")], "account string, reposted string")
+    assert "Broadcast" not in influence(links)._jdf.queryExecution().executedPlan().toString()

@@ -42,13 +42,14 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     """
     counted = cut_lineage(links.groupBy("account", "reposted").agg(F.count(F.lit(1)).alias("n")))
     totals = counted.groupBy("account").agg(F.sum("n").alias("total"))
-    shares = cut_lineage(counted.join(totals, "account").select("account", "reposted", (damping * F.col("n") / F.col("total")).alias("share")))
+    shares = cut_lineage(counted.join(totals.hint("merge"), "account").select("account", "reposted", (damping * F.col("n") / F.col("total")).alias("share")))
     accounts = counted.select(F.explode(F.array("account", "reposted")).alias("account")).distinct()
 
     passed = accounts.withColumn("worth", F.lit(1.0))
     rounds = [passed]
     while True:
-        passed = cut_lineage(shares.join(passed, "account").groupBy(F.col("reposted").alias("account"))
+        # Small worths would be broadcast, and so pass through the driver, in every round.
+        passed = cut_lineage(shares.join(passed.hint("shuffle_hash"), "account").groupBy(F.col("reposted").alias("account"))
                              .agg(F.sum(F.col("share") * F.col("worth")).alias("worth")))
         rounds.append(passed)
         if (passed.agg(F.sum("worth")).first()[0] or 0) < tolerance:
@@ -58,6 +59,6 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     worths = cut_lineage(_added(rounds))
     whole = worths.agg(F.sum("worth")).first()[0]
     received = counted.groupBy(F.col("reposted").alias("account")).agg(F.sum("n").alias("n_reposts"), F.count(F.lit(1)).alias("n_reposters"))
-    return worths.join(received, "account", "left").select(
+    return worths.join(received.hint("merge"), "account", "left").select(
         "account", (F.col("worth") / F.lit(whole)).alias("influence"),
         *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_reposts", "n_reposters")])
