@@ -26,6 +26,23 @@ def test_written_shards_hold_every_record(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == documents(spark).count()
 
 
+def test_records_are_shuffled_once_on_their_way_to_the_files(spark, tmp_path, monkeypatch, capsys):
+    ordered = []
+    frame = type(spark.range(0))
+    sort = frame.sortWithinPartitions
+    monkeypatch.setattr(frame, "sortWithinPartitions", lambda self, *keys: ordered.append(out := sort(self, *keys)) or out)
+    sharding.write_shards(documents(spark), F.lit(100), str(tmp_path / "shards"), bucket_bytes=1000)
+    capsys.readouterr()
+    ordered[-1].explain()
+    plan = capsys.readouterr().out
+    assert "rangepartitioning" not in plan
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(shard") == 3 and plan.count("ENSURE_REQUIREMENTS") == 2
+    for file in (tmp_path / "shards").rglob("*.parquet"):
+        slots = [r.slot for r in spark.read.parquet(str(file)).collect()]
+        assert slots == sorted(slots)
+
+
 def test_common_turns_become_the_prompt(spark):
     # Chat turns made up for the test.
     chosen = [("user", "Hi"), ("assistant", "Hello"), ("user", None), ("assistant", "Yes")]

@@ -57,13 +57,18 @@ def shuffle_into_shards(records: DataFrame, size: Column, id_col: str = "doc_id"
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (records.select(*place).groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
                .select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
-    return shuffled.join(offsets, ["shard", "bucket"]).select(
+    # One row a bucket: joined where the records lie, so they are shuffled once.
+    return shuffled.join(F.broadcast(offsets), ["shard", "bucket"]).select(
         "record.*", "shard", (F.col("offset") + F.col("at")).alias("slot"))
 
 
 def write_shards(records: DataFrame, size: Column, path: str, **options) -> None:
-    """Write ``shuffle_into_shards`` as Parquet folders ``shard=N``, each file in slot order."""
-    (shuffle_into_shards(records, size, **options).repartitionByRange("shard", "slot")
+    """Write ``shuffle_into_shards`` as Parquet folders ``shard=N``, each file in slot order.
+
+    The tasks that shuffle buckets write them, so a shard has a file for each task that
+    holds some of its buckets.
+    """
+    (shuffle_into_shards(records, size, **options)
      .sortWithinPartitions("shard", "slot").write.mode("errorifexists").partitionBy("shard").parquet(path))
 
 
