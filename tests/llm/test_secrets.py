@@ -40,6 +40,19 @@ def test_masked_text_keeps_rows_and_columns(spark):
     assert len(got) == len(ROWS) and got[0] == "id <access> x" and got[5] is None and got[3] == ROWS[3]
 
 
+def test_texts_without_copies_or_secrets_stay_where_they_are(spark, capsys):
+    docs = documents(spark, ROWS)
+    ledger = secrets.scan_new_blobs(docs)
+    for rows in (ledger, secrets.findings(docs, ledger.localCheckpoint())):
+        capsys.readouterr()
+        rows.explain()
+        lines = capsys.readouterr().out.split("Union", 1)[1].splitlines()[1:]
+        first = lines[:next(i for i, line in enumerate(lines) if line.lstrip().startswith("+-"))]
+        assert first and not any("Exchange hashpartitioning(" in line and "text#" in line for line in first)
+        kept = "\n".join(line for line in first if "Exchange" in line or "Join" in line)
+        assert "BroadcastHashJoin" in kept and "SortMergeJoin" not in kept and "ShuffledHashJoin" not in kept
+
+
 def test_web_tokens_are_found_in_one_pass():
     pattern, group, least = secrets.RULES["keys-1"]["jwt"]
     search = secrets._searcher(pattern, group, least)

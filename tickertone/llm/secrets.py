@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.operators.joins import sieve_by
 from tickertone.session import cut_lineage
 from tickertone.sources.tables import read_table
 
@@ -80,17 +81,27 @@ def scan_new_blobs(docs: DataFrame, ledger: DataFrame | None = None, id_col: str
     Append them to the ledger, and another scan of the same texts reads none of them.
     One document stands for all that hold a blob, so copies are scanned once.
     """
-    held = (docs.select(F.col(id_col).alias("id"), _blob(text_col).alias("blob"))
-            .groupBy("blob").agg(F.min("id").alias("id"))
-            .withColumn("rule_version", F.explode(F.array(*map(F.lit, versions)))))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), _blob(text_col).alias("text_blob"))
+    counted = texts.groupBy(F.col("text_blob").alias("blob")).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    if ledger is None:
+        known = counted.where("copies > 1")
+    else:
+        listed = ledger.where(F.col("rule_version").isin(*versions)).select("blob", "rule_version")
+        known = counted.where("copies > 1").select("blob").unionByName(listed.select("blob"))
+    sifted = sieve_by(texts, "text_blob", known.select("blob"))
+    scanned = lambda rows: rows.select("blob", F.explode(F.arrow_udf(_scan, FOUND)("text", "asked")).alias("found"))
+    # Texts that are new and have no copy are scanned where they lie.
+    single = scanned(sifted.where("not _sifted").select(F.col("text_blob").alias("blob"), "text", F.array(*map(F.lit, versions)).alias("asked")))
+
+    held = (sieve_by(counted, "blob", known.select("blob")).where("_sifted")
+            .select("blob", "id", F.explode(F.array(*map(F.lit, versions))).alias("rule_version")))
     if ledger is not None:
-        held = held.join(ledger.select("blob", "rule_version"), ["blob", "rule_version"], "left_anti")
+        held = held.join(listed, ["blob", "rule_version"], "left_anti")
     unseen = held.groupBy(F.col("id").alias("unseen_id"), "blob").agg(F.collect_set("rule_version").alias("asked"))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return (texts.join(unseen.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("unseen_id")))
-            .where(_blob("text") == F.col("blob"))
-            .select("blob", F.explode(F.arrow_udf(_scan, FOUND)("text", "asked")).alias("found"))
-            .groupBy("blob", "found.rule_version").agg(F.any_value("found.spans").alias("spans")))
+    copied = scanned(sifted.where("_sifted").join(unseen.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("unseen_id")))
+                     .where(F.col("text_blob") == F.col("blob")))
+    return (single.select("blob", "found.rule_version", "found.spans").unionByName(
+        copied.groupBy("blob", "found.rule_version").agg(F.any_value("found.spans").alias("spans"))))
 
 
 def findings(docs: DataFrame, ledger: DataFrame, text_col: str = "text", spans_col: str = "secrets",
@@ -102,8 +113,12 @@ def findings(docs: DataFrame, ledger: DataFrame, text_col: str = "text", spans_c
     spans = (ledger.where(F.col("rule_version").isin(*versions) & (F.size("spans") > 0))
              .groupBy(F.col("blob").alias("_blob"))
              .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("_spans")))
-    return (docs.join(spans, _blob(text_col) == F.col("_blob"), "left")
-            .withColumn(spans_col, F.coalesce("_spans", F.array().cast(f"array<{SPAN}>"))).drop("_blob", "_spans"))
+    # Most texts hold nothing; only those that may hold a secret are shuffled.
+    sifted = sieve_by(docs.withColumn("_text_blob", _blob(text_col)), "_text_blob", spans.select("_blob"))
+    doubtful = sifted.where("_sifted").join(spans, F.col("_text_blob") == F.col("_blob"), "left")
+    return (sifted.where("not _sifted").unionByName(doubtful, allowMissingColumns=True)
+            .withColumn(spans_col, F.coalesce("_spans", F.array().cast(f"array<{SPAN}>")))
+            .drop("_text_blob", "_sifted", "_blob", "_spans"))
 
 
 def mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
