@@ -6,7 +6,7 @@ from tickertone.plans.quotes_sql import CURATED_CTE
 
 DAILY_BRIEF_SQL = "WITH " + DECODED_POSTS_CTE + SCORED_CTE + MENTIONS_CTE + "," + EOD_CTE + r""",
 dated AS (SELECT m.*, t.t, """ + local_date_sql("m.ts") + r""" AS trade_date FROM mentions m JOIN toks t USING ("partition", "offset")),
-days AS (SELECT symbol, trade_date, count(*) AS p, avg(polarity) AS mean_polarity FROM dated GROUP BY ALL),
+days AS (SELECT symbol, trade_date, count(*) AS p, avg(polarity::VARCHAR::DECIMAL(38, 18))::DOUBLE AS mean_polarity FROM dated GROUP BY ALL),
 words AS (
   SELECT symbol, trade_date, word, count(*) AS n
   FROM (SELECT symbol, trade_date, unnest(list_distinct(t)) AS word FROM dated) GROUP BY ALL
