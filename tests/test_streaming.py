@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.schemas import TOPIC_RECORD
 from tickertone.sinks.streams import start_append
-from tickertone.streaming.posts import digest_stream
+from tickertone.streaming.posts import MINUTE_SHARES, digest_stream
 
 BASE = dt.datetime(2024, 1, 2, 4, 0, 0)
 WORDS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
@@ -58,3 +58,23 @@ def test_minute_that_closes_with_the_micro_batch_that_brings_it_is_emitted(spark
     _land(spark, f"{landing}/c", [((20, 0), 5)], 4)
     _run(spark, landing, out, ckpt)
     assert _emitted(spark, out) == {0: [1], 5: [4, 3], 10: [2]}
+
+
+def test_state_groups_do_not_grow_with_symbols_and_days(spark, tmp_path):
+    # Posts made up for the test: one a day for 60 days, each of which names three symbols.
+    names = ["VAYU", "BHARO", "ORB LTD"]
+    days = [BASE + dt.timedelta(days=day) for day in range(60)]
+    records = [(None, json.dumps({"id": i, "text": " ".join(names), "favorite_count": 0, "retweet_count": 0}).encode(),
+                "posts", 0, i, ts, 0) for i, ts in enumerate(days)]
+    spark.createDataFrame(records, TOPIC_RECORD).coalesce(1).write.parquet(str(tmp_path / "in"))
+    source = spark.readStream.schema(TOPIC_RECORD).parquet(str(tmp_path / "in"))
+    symbols = spark.createDataFrame([(name,) for name in names], "symbol string")
+    q = start_append(digest_stream(source, symbols, [("zero", 0)]), str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                     available_now=True, state_partitions=2)
+    q.awaitTermination()
+    groups = [op.numRowsUpdated for p in q.recentProgress for op in p.stateOperators if op.operatorName == "applyInPandasWithState"]
+    assert 0 < max(groups) <= MINUTE_SHARES
+    out = spark.read.parquet(str(tmp_path / "out")).select("symbol", F.unix_seconds("minute_ts"), F.col("top_posts")[0]["post_id"]).collect()
+    starts = [int(ts.replace(tzinfo=dt.timezone.utc).timestamp()) for ts in days]
+    # The last minute stays open.
+    assert sorted(map(tuple, out)) == sorted((name, start, i) for name in names for i, start in enumerate(starts[:-1]))

@@ -1,6 +1,6 @@
 """The company timeline as a stream, settled a fixed lag behind real time.
 
-Quote snapshots and scored mentions are put into one stream keyed by symbol
+Quote snapshots and scored mentions are put into one stream dealt by symbol
 and day and handled by one stateful operator: for each open minute its state
 keeps the snapshot with the greatest (quote_ts, row_index) and the best ten
 posts, so it stays bounded however busy a symbol is.  A minute that has only
@@ -19,8 +19,8 @@ from tickertone.functions import timeparts
 from tickertone.operators.digest import TOP_POSTS
 from tickertone.operators.timeline import finish_timeline
 from tickertone.sources.quotes import curate_snapshots
-from tickertone.streaming.posts import (STATE_POSTS, add_posts, by_day, follow_minutes, for_state, from_state,
-                                        scored_mentions_stream, window_delay)
+from tickertone.streaming.posts import (STATE_POSTS, add_posts, by_share, follow_minutes, for_state, from_state,
+                                        minute_key, scored_mentions_stream, window_delay)
 
 TIMELINE_LATENESS = "5 minutes"
 PRICES = ["last_price", "day_high", "day_low"]
@@ -30,8 +30,9 @@ def _add_rows(minutes: dict, pdf, n: int) -> None:
     """Add a batch to the open ``minutes``: each keeps its latest snapshot and its best ``n`` posts."""
     is_quote = pdf["kind"] == "q"
     quotes = pdf[is_quote]
-    for minute_end, quote_ts, row_index, *prices in zip(*(quotes[c].tolist() for c in ["minute_end", "quote_ts", "row_index", *PRICES])):
-        minute = minutes.setdefault(str(minute_end), {})
+    for minute_end, symbol, quote_ts, row_index, *prices in zip(
+            *(quotes[c].tolist() for c in ["minute_end", "symbol", "quote_ts", "row_index", *PRICES])):
+        minute = minutes.setdefault(minute_key(minute_end, symbol), {})
         at = [int(quote_ts), int(row_index)]
         if "quote" not in minute or at > minute["quote"]["at"]:
             minute["quote"] = {"at": at, **{c: None if price is None or price != price else price for c, price in zip(PRICES, prices)}}
@@ -60,7 +61,7 @@ def timeline_stream(raw_quotes: DataFrame, records: DataFrame, symbols: DataFram
     m = scored_mentions_stream(records, symbols, lexicon_entries, lateness, window_seconds=60)
     post_side = for_state(m).withColumn("kind", F.lit("p"))
     both = quote_side.unionByName(post_side, allowMissingColumns=True)
-    rows = by_day(both).applyInPandasWithState(
+    rows = by_share(both).applyInPandasWithState(
         follow_minutes(lambda minutes, pdf: _add_rows(minutes, pdf, n), _finish_rows),
         TIMELINE_STATE_OUTPUT, "minutes string", "append", GroupStateTimeout.EventTimeTimeout)
     return finish_timeline(from_state(rows))
