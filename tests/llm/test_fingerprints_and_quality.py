@@ -63,3 +63,12 @@ def test_columns_may_have_any_name(spark):
     labels = spark.createDataFrame([(6, 1, 0), (7, 0, 0), (17, 1, 0)], "doc_id long, quality int, toxic int")
     kept = quality.accepted(docs, labels)
     assert kept.columns == docs.columns and all(r.path == r.host_n == "own" for r in kept.collect())
+
+
+def test_texts_are_read_once_for_their_evidence(spark, capsys):
+    docs = documents(spark)
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(12)], "doc_id long, quality int, toxic int")
+    kept = quality.accepted(docs, labels)
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

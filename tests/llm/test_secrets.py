@@ -2,7 +2,9 @@
 
 import re
 import time
+import tracemalloc
 
+import pyarrow as pa
 from tests.llm.cases import documents
 from tickertone.llm import secrets
 
@@ -64,3 +66,18 @@ def test_web_tokens_are_found_in_one_pass():
     start = time.process_time()
     assert not list(search("eyJ" * 350_000))
     assert time.process_time() - start < 1
+
+
+def test_python_holds_few_texts_at_a_time():
+    texts = pa.array([None, *[f"é {i} " * 1000 for i in range(1000)], f"id {KEY} x"])
+    asked = pa.array([["basic-1"]] * len(texts))
+    tracemalloc.start()
+    try:
+        found = next(secrets._scan(iter([(texts.fill_null(""), asked)])))
+        spans = pa.array([row[0]["spans"] for row in found.to_pylist()], secrets._FOUND_ARROW.value_type.field("spans").type)
+        masked = secrets.mask_spans(texts, spans)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert masked[:-1].equals(texts[:-1]) and masked[-1].as_py() == "id <access> x"
+    assert peak < texts.nbytes / 4

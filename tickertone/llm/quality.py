@@ -163,7 +163,9 @@ def own_evidence(evidence: Evidence, text: Column | str) -> Column:
             out.append(total)
         return pa.array(np.concatenate(out))
 
-    return F.arrow_udf(total_weights, "double")(text)
+    # Spark copies a deterministic function into filters on its result, and each copy reads every
+    # text again in a Python worker of its own.
+    return F.arrow_udf(total_weights, "double").asNondeterministic()(text)
 
 
 def free_prefix(columns: list[str]) -> str:

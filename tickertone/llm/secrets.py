@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def _searcher(pattern: str, group: int | str, least: int):
 
 
 def _scan(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """What the asked rule versions find in each text."""
+    """What the asked rule versions find in each text; only one text at a time is a Python string."""
     rules = {version: [(KIND_ORDER.index(kind), kind, _searcher(*rule)) for kind, rule in kinds.items()]
              for version, kinds in RULES.items()}
     for texts, asked in columns:
@@ -66,7 +67,7 @@ def _scan(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
                           "spans": [{"start": start, "place": place, "kind": kind, "end": end}
                                     for place, kind, search in rules[version] for start, end in search(text)]}
                          for version in versions]
-                        for text, versions in zip(texts.to_pylist(), asked.to_pylist())], _FOUND_ARROW)
+                        for text, versions in zip((text.as_py() for text in texts), asked.to_pylist())], _FOUND_ARROW)
 
 
 def _blob(text_col: str):
@@ -121,19 +122,23 @@ def findings(docs: DataFrame, ledger: DataFrame, text_col: str = "text", spans_c
             .drop("_text_blob", "_sifted", "_blob", "_spans"))
 
 
+def _mask(text: str, cuts: list[dict]) -> str:
+    kept, at = [], 0
+    for cut in cuts:
+        if cut["end"] > at:
+            kept += [text[at:cut["start"]], f"<{cut['kind']}>"] if cut["start"] >= at else []
+            at = cut["end"]
+    return "".join([*kept, text[at:]])
+
+
 def mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text with its spans replaced by the name of their kind in angle brackets."""
-    out = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        if text is not None and cuts:
-            kept, at = [], 0
-            for cut in cuts:
-                if cut["end"] > at:
-                    kept += [text[at:cut["start"]], f"<{cut['kind']}>"] if cut["start"] >= at else []
-                    at = cut["end"]
-            text = "".join([*kept, text[at:]])
-        out.append(text)
-    return pa.array(out, pa.string())
+    """Each text with its spans replaced by the name of their kind in angle brackets.
+
+    Texts without spans stay in their Arrow buffer.
+    """
+    held = pc.and_(texts.is_valid(), pc.fill_null(pc.greater(pc.list_value_length(spans), 0), False))
+    masked = [_mask(text.as_py(), cuts) for text, cuts in zip(texts.filter(held), spans.filter(held).to_pylist())]
+    return pc.replace_with_mask(texts, held, pa.array(masked, texts.type))
 
 
 def redact(docs: DataFrame, ledger: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
