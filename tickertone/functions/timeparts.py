sentiment_return_correlation: score only posts of hours with prices

Symptom: The query cleaned, scored and tagged every post, although a post counts only in a minute that has a price.
Evidence: Scoring was the slowest stage, with 16 s of JVM CPU over 597,588 posts, and sent 1,081,721 partial means on; the join with prices dropped most of them.
Fix: The hours that have prices are joined to the posts before their texts are cleaned. Their list has a row for each hour at most, and is broadcast only while it is short.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 860 -> 629 s, shuffle 1.12 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 185 -> 172 MB; at 6 GB of input CPU 3401 -> 1871 s, shuffle 6.53 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.56 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 336 -> 338 MB; with hot keys, at 1 GB of input CPU 837 -> 561 s, shuffle 1.12 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.43 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 185 -> 172 MB.

@@ -47,6 +47,11 @@ def floor_ts(ts, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / seconds) * seconds)
 
 
+def utc_hour(ts) -> Column:
+    """Number of the UTC hour that holds ``ts``, counted from 1970."""
+    return F.floor(F.unix_seconds(_col(ts)) / 3600)
+
+
 def minute_start(ts) -> Column:
     return floor_ts(ts, 60)
 

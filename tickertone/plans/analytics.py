@@ -46,11 +46,12 @@ def _minute_prices(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked symbol: Pearson correlation of minute sentiment with the
     next minute's price return."""
-    x = (scored_mentions(spark, root)
-         .withColumn("minute_ts", timeparts.minute_start("ts"))
-         .groupBy("symbol", "minute_ts").agg(sentiment.exact_mean("polarity").alias("x")))
     # Every minute's price is also the next one's of the minute before, so they are worked out once.
     prices = cut_lineage(_minute_prices(spark, root))
+    hours = prices.select(timeparts.utc_hour("minute_ts").alias("hour")).distinct()
+    x = (scored_mentions(spark, root, hours=hours)
+         .withColumn("minute_ts", timeparts.minute_start("ts"))
+         .groupBy("symbol", "minute_ts").agg(sentiment.exact_mean("polarity").alias("x")))
     nxt = prices.select("symbol", (F.col("minute_ts") - F.expr("INTERVAL 60 SECONDS")).alias("minute_ts"),
                         F.col("last_price").alias("q"))
     pairs = (x.join(prices.withColumnRenamed("last_price", "p"), ["symbol", "minute_ts"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickertone.functions import timeparts
 from tickertone.functions.text import clean_text
 from tickertone.operators import digest, lateness
+from tickertone.operators.joins import semi_join
 from tickertone.operators.mentions import tag_mentions as tag
 from tickertone.operators.topk import rank_within
 from tickertone.plans.common import decoded_posts, lexicon, post_records, symbols
@@ -70,9 +71,13 @@ def local_time_parts(spark: SparkSession, root: str) -> DataFrame:
         timeparts.local_minute("ts").alias("minute"))
 
 
-def mentions(spark: SparkSession, root: str, whole_word: bool = False) -> DataFrame:
-    return digest.scored_mentions(decoded_posts(spark, root), symbols(spark, root),
-                                  lexicon(spark, root), whole_word=whole_word)
+def mentions(spark: SparkSession, root: str, whole_word: bool = False, hours: DataFrame | None = None) -> DataFrame:
+    """Scored mentions of tracked symbols; with ``hours``, only those made in these hours since 1970 (hour)."""
+    said = decoded_posts(spark, root)
+    if hours is not None:
+        # Posts of other hours are left out before their texts are cleaned and scored.
+        said = semi_join(said.withColumn("hour", timeparts.utc_hour("ts")), hours, "hour").drop("hour")
+    return digest.scored_mentions(said, symbols(spark, root), lexicon(spark, root), whole_word=whole_word)
 
 
 def post_digest_backfill(spark: SparkSession, root: str) -> DataFrame:
